@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 _ONE = "__one"
@@ -41,3 +41,26 @@ def sized_broadcast(table: DataFrame, limit: int | None = None) -> DataFrame:
     """
     limit = broadcast_limit(table.sparkSession) if limit is None else limit
     return F.broadcast(table) if table.count() <= limit else table
+
+
+def global_rank(df: DataFrame, order_col: str, rank_col: str = "rank") -> DataFrame:
+    """1-based rank of every row by a unique ``order_col``, without one global window.
+
+    Rows are range-partitioned and sorted within partitions; each row gets its
+    position inside its partition from ``monotonically_increasing_id`` (the
+    partition index sits in the upper bits), and a small table of per
+    partition counts gives the offsets.  The result is materialised by the
+    caller when it must survive a lost executor.
+    """
+    spark = df.sparkSession
+    parts = max(1, spark.sparkContext.defaultParallelism)
+    ordered = df.repartitionByRange(parts, order_col).sortWithinPartitions(order_col)
+    mid = F.monotonically_increasing_id()
+    tagged = ordered.withColumn("_mid", mid).withColumn("_pid", F.shiftright("_mid", 33)) \
+        .withColumn("_pos", F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1)))
+    counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"), F.min(order_col).alias("_first"))
+    w = Window.orderBy("_first").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(w), F.lit(0))).select("_pid", "_offset")
+    return (tagged.join(F.broadcast(offsets), "_pid")
+            .withColumn(rank_col, F.col("_offset") + F.col("_pos") + 1)
+            .drop("_mid", "_pid", "_pos", "_offset"))

@@ -57,7 +57,7 @@ def split_summary(df: DataFrame, train_end: int = 2024, validation: int = 2025,
                F.try_divide(100.0 * F.col("rows"), F.col("total"))).alias("pct"))
 
 
-def smallest_by_hash(df: DataFrame, caps: Mapping[str, int], key: str = "record_id",
+def smallest_by_hash(df: DataFrame, caps: Mapping[str, int] | int, key: str = "record_id",
                      by: str = "split", seed: int = 42, hash_col: str = "h") -> DataFrame:
     """Per group, keep the ``cap`` rows with the smallest (seeded hash, key).
 
@@ -65,10 +65,14 @@ def smallest_by_hash(df: DataFrame, caps: Mapping[str, int], key: str = "record_
     hash bucket (a partial aggregate), a small window over the bucket counts
     finds the bucket holding each group's cut-off, rows in lower buckets are
     all kept, and only the cut-off bucket is ranked.  Groups below their cap
-    keep every row.  A group missing from ``caps`` keeps nothing.
+    keep every row.  A group missing from ``caps`` keeps nothing; an integer
+    ``caps`` applies to every group.
     """
     spark = df.sparkSession
-    cap_df = spark.createDataFrame([(k, int(v)) for k, v in caps.items()], f"{by} string, cap bigint")
+    if isinstance(caps, int):
+        cap_df = df.select(by).distinct().withColumn("cap", F.lit(caps).cast("bigint"))
+    else:
+        cap_df = spark.createDataFrame([(k, int(v)) for k, v in caps.items()], f"{by} string, cap bigint")
     hashed = (df.withColumn(hash_col, seeded_hash(key, seed))
               .withColumn("_bucket", F.shiftright(F.col(hash_col), 32 - _BUCKET_BITS)))
     counts = hashed.groupBy(by, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
