@@ -275,3 +275,17 @@ def lenient_frequency_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 def resolve_commodity_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     st = PriceStages(spark, data_dir)
     return encoding.resolve_commodity_code(st.table("prediction_requests"), st.code_map)
+
+
+# -- streams ----------------------------------------------------------------
+
+def incremental_price_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean price reports as they arrive, appending to a clean table."""
+    from mandiflow.streaming.jobs import incremental_clean_ingest
+    return incremental_clean_ingest(spark, data_dir)
+
+
+def streaming_monthly_averages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per commodity and month averages of arriving reports, late arrivals counted apart."""
+    from mandiflow.streaming.jobs import monthly_averages_stream
+    return monthly_averages_stream(spark, data_dir)
