@@ -43,6 +43,17 @@ def sized_broadcast(table: DataFrame, limit: int | None = None) -> DataFrame:
     return F.broadcast(table) if table.count() <= limit else table
 
 
+def feature_sizes(maps: DataFrame, feature_col: str = "feature") -> dict:
+    """Row count of each feature's part of a long encoder table, in one pass."""
+    return {r[feature_col]: r["count"] for r in maps.groupBy(feature_col).count().collect()}
+
+
+def broadcast_if(table: DataFrame, rows: int, limit: int | None = None) -> DataFrame:
+    """Broadcast ``table`` when its known row count is within the limit."""
+    limit = broadcast_limit(table.sparkSession) if limit is None else limit
+    return F.broadcast(table) if rows <= limit else table
+
+
 def global_rank(df: DataFrame, order_col: str, rank_col: str = "rank") -> DataFrame:
     """1-based rank of every row by a unique ``order_col``, without one global window.
 

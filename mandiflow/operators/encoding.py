@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mandiflow.functions.text import blank_to_null, or_unknown, strip_ws
-from mandiflow.operators.common import attach_totals, sized_broadcast
+from mandiflow.operators.common import attach_totals, broadcast_if, feature_sizes, sized_broadcast
 
 CATEGORICALS = ("state", "district", "market", "commodity", "variety", "grade", "season")
 CROSS_FEATURES = ("commodity_market", "commodity_state", "commodity_season",
@@ -46,10 +46,11 @@ def apply_ordinal(df: DataFrame, maps: DataFrame, features: Sequence[str] = CATE
                   keep: Sequence[str] = ("record_id",)) -> DataFrame:
     """Each feature's id as ``<feature>_id``; -1 when unseen in training."""
     out = df.select(*keep, *[or_unknown(c).alias(f"_v_{c}") for c in features])
+    sizes = feature_sizes(maps)
     for c in features:
         m = maps.filter(F.col("feature") == c).select(F.col("value").alias(f"_v_{c}"),
                                                       F.col("id").alias(f"{c}_id"))
-        out = out.join(sized_broadcast(m), f"_v_{c}", "left") \
+        out = out.join(broadcast_if(m, sizes.get(c, 0)), f"_v_{c}", "left") \
             .withColumn(f"{c}_id", F.coalesce(F.col(f"{c}_id"), F.lit(-1)))
     return out.select(*keep, *[f"{c}_id" for c in features])
 
@@ -81,10 +82,11 @@ def apply_target_encoding(df: DataFrame, maps: DataFrame,
     defaults = maps.filter(F.col("value").isNull()).groupBy().pivot("feature", list(features)) \
         .agg(F.first("encoded"))
     defaults = defaults.select(*[F.col(f).alias(f"_g_{f}") for f in features])
+    sizes = feature_sizes(maps)
     for c in features:
         m = maps.filter((F.col("feature") == c) & F.col("value").isNotNull()) \
             .select(F.col("value").alias(f"_v_{c}"), F.col("encoded").alias(f"{c}_te"))
-        out = out.join(sized_broadcast(m), f"_v_{c}", "left")
+        out = out.join(broadcast_if(m, sizes.get(c, 0)), f"_v_{c}", "left")
     out = attach_totals(out, defaults)
     return out.select(*keep, *[F.coalesce(F.col(f"{c}_te"), F.col(f"_g_{c}")).alias(f"{c}_te")
                                for c in features])
@@ -105,10 +107,11 @@ def apply_frequency(df: DataFrame, maps: DataFrame, features: Sequence[str] = FR
                     keep: Sequence[str] = ("record_id",)) -> DataFrame:
     """Each feature's frequency as ``<feature>_freq`` by exact match; else 0."""
     out = df.select(*keep, *[F.col(c).cast("string").alias(f"_v_{c}") for c in features])
+    sizes = feature_sizes(maps)
     for c in features:
         m = maps.filter(F.col("feature") == c).select(F.col("value").alias(f"_v_{c}"),
                                                       F.col("frequency").alias(f"{c}_freq"))
-        out = out.join(sized_broadcast(m), f"_v_{c}", "left")
+        out = out.join(broadcast_if(m, sizes.get(c, 0)), f"_v_{c}", "left")
     return out.select(*keep, *[F.coalesce(F.col(f"{c}_freq"), F.lit(0.0)).alias(f"{c}_freq")
                                for c in features])
 
@@ -126,14 +129,16 @@ def lenient_frequency(requests: DataFrame, maps: DataFrame,
     wl = Window.partitionBy("feature", "_lower").orderBy(F.desc("frequency"), F.asc("value"))
     lowered = (maps.withColumn("_lower", F.lower("value"))
                .withColumn("_r", F.row_number().over(wl)).filter(F.col("_r") == 1))
+    sizes = feature_sizes(maps)
     for c in features:
         exact = maps.filter(F.col("feature") == c).select(
             F.col("value").alias(f"_v_{c}"), F.col("frequency").alias(f"_e_{c}"))
         loose = lowered.filter(F.col("feature") == c).select(
             F.col("_lower").alias(f"_l_{c}"), F.col("frequency").alias(f"_c_{c}"))
-        out = (out.join(sized_broadcast(exact), f"_v_{c}", "left")
+        # The lower-cased map is never larger than the exact one.
+        out = (out.join(broadcast_if(exact, sizes.get(c, 0)), f"_v_{c}", "left")
                .withColumn(f"_l_{c}", F.lower(F.col(f"_v_{c}")))
-               .join(sized_broadcast(loose), f"_l_{c}", "left"))
+               .join(broadcast_if(loose, sizes.get(c, 0)), f"_l_{c}", "left"))
     return out.select(*keep, *[
         F.when(F.col(f"_v_{c}").isNull(), F.lit(0.0))
         .otherwise(F.coalesce(F.col(f"_e_{c}"), F.col(f"_c_{c}"), F.lit(0.0))).alias(f"{c}_freq")
