@@ -35,6 +35,25 @@ WRITE_ROUTES = {
 }
 
 
+# Optional column of a table snapshot: the seq of the request that created
+# the row, NULL for rows of the table as given.  Existence checks of later
+# requests only see rows created before them.
+CREATED = "_created"
+
+
+def _existence(table: DataFrame, id_col: str, alias: str) -> DataFrame:
+    """(id, _known, _since): which ids exist, and from which seq on."""
+    since = F.col(CREATED) if CREATED in table.columns else F.lit(None).cast("bigint")
+    return (table.select(F.col(id_col).alias(alias), since.cast("bigint").alias("_since"))
+            .groupBy(alias).agg(F.min("_since").alias("_since"))
+            .withColumn("_known", F.lit(True)))
+
+
+def with_created(table: DataFrame) -> DataFrame:
+    """Mark every row of a given table as existing from the start."""
+    return table if CREATED in table.columns else table.withColumn(CREATED, F.lit(None).cast("bigint"))
+
+
 def _body_bad() -> Column:
     v = F.col("v")
     return v.isNull() | ~F.coalesce(is_object(v), F.lit(False)) | F.coalesce(is_empty_object(v), F.lit(False))
@@ -92,9 +111,12 @@ def register_people(log: DataFrame, table: DataFrame, route: str, id_col: str,
     ids = _new_ids(ok, table, id_col)
     outcomes = decided.join(ids, "seq", "left").select("seq", "outcome", "field", "missing_fields", id_col)
     new_rows = ok.join(ids, "seq").select(
-        id_col, *[(F.col("_phone") if f == "phone" else field_text(F.col("v"), f)).alias(f) for f in fields])
+        id_col, *[(F.col("_phone") if f == "phone" else field_text(F.col("v"), f)).alias(f) for f in fields
+                  if f in table.columns])
     if "verified" in table.columns:
         new_rows = new_rows.withColumn("verified", F.lit(False))
+    if CREATED in table.columns:
+        new_rows = new_rows.join(ok.select("seq", F.col("seq").alias(CREATED)).join(ids, "seq").drop("seq"), id_col)
     snapshot = table.unionByName(new_rows.select(*table.columns))
     return outcomes, snapshot
 
@@ -113,17 +135,18 @@ def add_listings(log: DataFrame, table: DataFrame, owners: DataFrame, route: str
     checked = log.filter(F.col("route") == route).select(
         "seq", "v", outcome.alias("outcome"), field.alias("field"), miss.alias("missing_fields"),
         strip_ws(field_text(v, owner_col)).try_cast("bigint").alias("_owner"))
-    known = owners.select(F.col(owner_col).alias("_owner")).distinct().withColumn("_known", F.lit(True))
+    known = _existence(owners, owner_col, "_owner")
     valid = checked.filter(F.col("outcome").isNull()).join(known, "_owner", "left")
-    valid = valid.withColumn("outcome", F.when(F.col("_known"), F.lit(OK)).otherwise(F.lit(NOT_FOUND))) \
-        .withColumn("field", F.when(F.col("outcome") == NOT_FOUND, F.lit(owner_col))).drop("_known")
+    exists = F.col("_known") & (F.col("_since").isNull() | (F.col("_since") < F.col("seq")))
+    valid = valid.withColumn("outcome", F.when(exists, F.lit(OK)).otherwise(F.lit(NOT_FOUND))) \
+        .withColumn("field", F.when(F.col("outcome") == NOT_FOUND, F.lit(owner_col))).drop("_known", "_since")
     decided = checked.filter(F.col("outcome").isNotNull()).unionByName(valid)
     ok = decided.filter(F.col("outcome") == OK)
     ids = _new_ids(ok, table, id_col)
     outcomes = decided.join(ids, "seq", "left").select("seq", "outcome", "field", "missing_fields", id_col)
     types = dict(table.dtypes)
     values = []
-    for c in table.columns:
+    for c in [c for c in table.columns if c != CREATED]:
         if c == id_col:
             values.append(F.col(id_col))
         elif c == owner_col:
@@ -134,8 +157,10 @@ def add_listings(log: DataFrame, table: DataFrame, owners: DataFrame, route: str
             values.append(F.try_to_date(field_text(v, c), "yyyy-M-d").alias(c))
         else:
             values.append(field_text(v, c).cast(types[c]).alias(c))
-    new_rows = ok.join(ids, "seq").select(*values)
-    return outcomes, table.unionByName(new_rows)
+    new_rows = ok.join(ids, "seq").select(*values, F.col("seq").alias(CREATED))
+    if CREATED in table.columns:
+        return outcomes, table.unionByName(new_rows)
+    return outcomes, table.unionByName(new_rows.drop(CREATED))
 
 
 def field_is_string(v: Column, name: str) -> Column:
@@ -146,11 +171,13 @@ def delete_listings(log: DataFrame, table: DataFrame, id_col: str = "produce_id"
                     route: str = "delete_produce") -> tuple[DataFrame, DataFrame]:
     """Deletions: id 0 invalid; the first request for an existing id wins."""
     reqs = log.filter(F.col("route") == route).select("seq", F.col("path_id").alias(id_col))
-    known = table.select(id_col).distinct().withColumn("_known", F.lit(True))
+    known = _existence(table, id_col, id_col)
     j = reqs.join(known, id_col, "left")
-    first = F.row_number().over(Window.partitionBy(id_col).orderBy("seq")) == 1
+    exists = F.coalesce(F.col("_known") & (F.col("_since").isNull() | (F.col("_since") < F.col("seq"))),
+                        F.lit(False))
+    first = F.row_number().over(Window.partitionBy(id_col, exists).orderBy("seq")) == 1
     outcome = (F.when(F.col(id_col) == 0, F.lit(VALIDATION_ERROR))
-               .when(F.col("_known") & first, F.lit(OK)).otherwise(F.lit(NOT_FOUND)))
+               .when(exists & first, F.lit(OK)).otherwise(F.lit(NOT_FOUND)))
     outcomes = j.select("seq", id_col, outcome.alias("outcome")).withColumn(
         "field", F.when(F.col("outcome") != OK, F.lit(id_col)))
     deleted = outcomes.filter(F.col("outcome") == OK).select(id_col)
@@ -176,17 +203,19 @@ def update_people(log: DataFrame, table: DataFrame, route: str = "update_farmer"
     reqs = log.filter(F.col("route") == route).select(
         "seq", "v", F.col("path_id").alias(id_col), outcome.alias("outcome"), field.alias("field"),
         miss.alias("missing_fields"), strip_ws(phone).alias("_phone"))
-    known = table.select(id_col).distinct().withColumn("_known", F.lit(True))
+    known = _existence(table, id_col, id_col)
     reqs = reqs.join(known, id_col, "left")
-    reqs = reqs.withColumn("field", F.when(F.col("outcome").isNull() & F.col("_known").isNull(),
-                                           F.lit(id_col)).otherwise(F.col("field"))) \
-        .withColumn("outcome", F.when(F.col("outcome").isNull() & F.col("_known").isNull(),
-                                      F.lit(NOT_FOUND)).otherwise(F.col("outcome"))).drop("_known")
+    missing = F.col("outcome").isNull() & ~F.coalesce(
+        F.col("_known") & (F.col("_since").isNull() | (F.col("_since") < F.col("seq"))), F.lit(False))
+    reqs = reqs.withColumn("field", F.when(missing, F.lit(id_col)).otherwise(F.col("field"))) \
+        .withColumn("outcome", F.when(missing, F.lit(NOT_FOUND)).otherwise(F.col("outcome"))) \
+        .drop("_known", "_since")
     spark = log.sparkSession
     cand = materialize(spark, reqs.filter(F.col("outcome").isNull()).select("seq", id_col, "_phone"),
                        "update_candidates")
+    since = F.col(CREATED) if CREATED in table.columns else F.lit(None)
     original = table.select(id_col, strip_ws("phone").alias("_phone"),
-                            F.lit(-1).cast("bigint").alias("_start"))
+                            F.coalesce(since.cast("bigint"), F.lit(-1).cast("bigint")).alias("_start"))
     status = cand.select("seq", F.lit(True).alias("_ok"))
     while True:
         ok_updates = cand.join(status.filter("_ok"), "seq").select(id_col, "_phone", F.col("seq").alias("_start"))

@@ -91,3 +91,13 @@ def test_marketplace_outcomes(spark, small):
         assert ids == list(range(ids[0], ids[0] + len(ids)))
     deletes = marketplace.delete_produce_listings(spark, small)
     assert deletes.filter("outcome = 'OK'").groupBy("produce_id").count().filter("count > 1").count() == 0
+
+
+def test_replay_gives_one_outcome_per_request(spark, small):
+    out = marketplace.replay_api_requests(spark, small)
+    log_rows = spark.read.parquet(os.path.join(small, "api_requests.parquet")).count()
+    assert out.count() == log_rows == out.select("seq").distinct().count()
+    assert out.filter("outcome IS NULL").count() == 0
+    reg = {r["seq"]: r["outcome"] for r in marketplace.register_farmers(spark, small).collect()}
+    replayed = {r["seq"]: r["outcome"] for r in out.filter("route = 'register_farmer'").collect()}
+    assert reg == replayed

@@ -249,3 +249,29 @@ def test_update_phone_state_is_sequential(spark):
     assert got == {1: "DUPLICATE_RESOURCE", 2: "OK", 3: "OK", 4: "NOT_FOUND"}
     phones = {r["farmer_id"]: r["phone"] for r in snap.collect()}
     assert phones == {1: "9000000002", 2: "9000000003"}
+
+
+def test_listing_owner_registered_earlier_in_the_log(spark):
+    farmers = changes.with_created(spark.createDataFrame(
+        [(1, "A", "9000000001", "L", "D", "S")],
+        "farmer_id long, name string, phone string, location string, district string, state string"))
+    produce = changes.with_created(spark.createDataFrame(
+        [(1, 1, "Onion", 1.0, "Kg", 1.0, dt.date(2024, 1, 1), "A")],
+        "produce_id long, farmer_id long, crop string, quantity double, unit string, "
+        "expected_price double, harvest_date date, quality string"))
+    reg = '{"name": "N", "phone": "9000000009", "location": "L", "district": "D", "state": "S"}'
+    listing = ('{"farmer_id": 2, "crop": "Onion", "quantity": 5, "unit": "Kg", '
+               '"expected_price": "10.5", "harvest_date": "2024-2-1", "quality": "A"}')
+    log = _log(spark, [(1, "POST", "/api/produce", None, listing),      # farmer 2 not yet there
+                       (2, "POST", "/api/farmers", None, reg),          # becomes farmer 2
+                       (3, "POST", "/api/produce", None, listing),      # now fine
+                       (4, "DELETE", "/api/produce/2", None, None),     # listing 2 made at seq 3
+                       (5, "DELETE", "/api/produce/2", None, None)])
+    _, farmers1 = changes.register_people(log, farmers, "register_farmer", "farmer_id", changes.FARMER_FIELDS)
+    adds, produce1 = changes.add_listings(log, produce, farmers1, "add_produce", "produce_id", "farmer_id",
+                                          changes.PRODUCE_FIELDS, "quantity", "expected_price", "harvest_date")
+    got = {r["seq"]: (r["outcome"], r["produce_id"]) for r in adds.collect()}
+    assert got == {1: ("NOT_FOUND", None), 3: ("OK", 2)}
+    dels, produce2 = changes.delete_listings(log, produce1)
+    assert {r["seq"]: r["outcome"] for r in dels.collect()} == {4: "OK", 5: "NOT_FOUND"}
+    assert sorted(r["produce_id"] for r in produce2.collect()) == [1]
