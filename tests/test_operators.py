@@ -275,3 +275,19 @@ def test_listing_owner_registered_earlier_in_the_log(spark):
     dels, produce2 = changes.delete_listings(log, produce1)
     assert {r["seq"]: r["outcome"] for r in dels.collect()} == {4: "OK", 5: "NOT_FOUND"}
     assert sorted(r["produce_id"] for r in produce2.collect()) == [1]
+
+
+def test_csv_files_with_different_headers_union_by_name(spark, tmp_path):
+    from mandiflow.sources.csv_reports import read_price_csv
+    # Made-up uploads: one with the encoded header spelling and reordered columns.
+    a = tmp_path / "a.csv"
+    a.write_text("State,District,Market,Commodity,Variety,Grade,Arrival_Date,Min_Price,Max_Price,Modal_Price,"
+                 "Commodity_Code\nS,D,M,\"Onion, Red\",V,G,01/01/2024,10,20,15,7\n")
+    b = tmp_path / "b.csv"
+    b.write_text("Commodity,State,District,Market,Variety,Grade,Arrival_Date,Min_x0020_Price,Max_x0020_Price,"
+                 "Modal_x0020_Price,Commodity_Code\nTomato,S2,D2,M2,,G,2024-01-02,1,3,2,8\n")
+    df = read_price_csv(spark, [str(a), str(b)], null_tokens=("", "NA"))
+    rows = {r["Commodity"]: r for r in df.collect()}
+    assert set(rows) == {"Onion, Red", "Tomato"}
+    assert rows["Tomato"]["State"] == "S2" and rows["Tomato"]["Modal_Price"] == "2"
+    assert rows["Tomato"]["Variety"] is None
