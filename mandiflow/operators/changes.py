@@ -84,12 +84,17 @@ def _checks(rules: Sequence[tuple[Column, str]], fields: Sequence[str]) -> tuple
 
 
 def _new_ids(ok: DataFrame, table: DataFrame, id_col: str) -> DataFrame:
-    """Largest existing id plus the rank of each OK request by seq."""
+    """Largest existing id plus the rank of each OK request by seq.
+
+    The ids are written once: both the outcomes and the new rows read them,
+    and a recomputation after a lost executor must not renumber anything.
+    """
     top = table.agg(F.coalesce(F.max(id_col), F.lit(0)).alias("_max"))
     ranked = global_rank(ok.select("seq"), "seq", "_rank")
-    return ranked.withColumn("_one", F.lit(1)).join(
+    ids = ranked.withColumn("_one", F.lit(1)).join(
         F.broadcast(top.withColumn("_one", F.lit(1))), "_one").select(
         "seq", (F.col("_max") + F.col("_rank")).cast("bigint").alias(id_col))
+    return materialize(ok.sparkSession, ids, f"new_{id_col}")
 
 
 def register_people(log: DataFrame, table: DataFrame, route: str, id_col: str,

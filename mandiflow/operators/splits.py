@@ -88,8 +88,8 @@ def smallest_by_hash(df: DataFrame, caps: Mapping[str, int] | int, key: str = "r
     edge = tagged.filter(F.col("_bucket") == F.col("_cut"))
     wr = Window.partitionBy(by, "_bucket").orderBy(hash_col, key)
     edge_kept = edge.withColumn("_r", F.row_number().over(wr)).filter(F.col("_r") <= F.col("_room")).drop("_r")
-    drop = ["_bucket", "cap", "_cut", "_room"]
-    return below.drop(*drop).unionByName(edge_kept.drop(*drop))
+    cols = [*df.columns, hash_col]
+    return below.select(*cols).unionByName(edge_kept.select(*cols))
 
 
 def sample_capped_fraction(split_rows: DataFrame, fractions: Mapping[str, float] = CAPPED_FRACTIONS,
