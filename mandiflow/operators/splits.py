@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, Window
@@ -96,7 +97,9 @@ def sample_capped_fraction(split_rows: DataFrame, fractions: Mapping[str, float]
                            caps: Mapping[str, int] = CAPPED_SIZES, key: str = "record_id",
                            seed: int = 42) -> DataFrame:
     """Draw rows with ``h < fraction * 2^32`` per split, then cap each split."""
-    frac = F.create_map(*[x for s, f in fractions.items() for x in (F.lit(s), F.lit(int(f * TWO_POW_32)))])
+    # h < fraction * 2^32 for a whole h is h < ceil(fraction * 2^32).
+    frac = F.create_map(*[x for s, f in fractions.items()
+                          for x in (F.lit(s), F.lit(math.ceil(f * TWO_POW_32)))])
     drawn = split_rows.filter(seeded_hash(key, seed) < frac[F.col("split")])
     return smallest_by_hash(drawn, caps, key=key, seed=seed).drop("h")
 
