@@ -101,3 +101,35 @@ def test_replay_gives_one_outcome_per_request(spark, small):
     reg = {r["seq"]: r["outcome"] for r in marketplace.register_farmers(spark, small).collect()}
     replayed = {r["seq"]: r["outcome"] for r in out.filter("route = 'register_farmer'").collect()}
     assert reg == replayed
+
+
+def test_search_buyers_matches_brute_force(spark, small):
+    from urllib.parse import parse_qsl
+    got = {r["seq"]: r for r in marketplace.search_buyers(spark, small).collect()}
+    api = spark.read.parquet(os.path.join(small, "api_requests.parquet")).toPandas()
+    buyers = spark.read.parquet(os.path.join(small, "buyers.parquet")).toPandas()
+    reqs = spark.read.parquet(os.path.join(small, "buyer_requirements.parquet")).toPandas()
+    wants = set(zip(reqs["buyer_id"], reqs["commodity"]))
+    searches = api[(api["method"] == "GET") & (api["path"] == "/api/buyers")]
+    assert len(searches) == len(got)
+    for _, req in searches.iterrows():
+        params = {}
+        for k, v in parse_qsl(req["query"] or "", keep_blank_values=True):
+            params.setdefault(k, v)
+        out = got[req["seq"]]
+        if "verified" in params and params["verified"].lower() not in ("true", "false"):
+            assert out["outcome"] == "VALIDATION_ERROR" and out["buyer_ids"] is None
+            continue
+        ids = []
+        for _, b in buyers.iterrows():
+            if params.get("district") and b["district"] != params["district"]:
+                continue
+            if params.get("state") and b["state"] != params["state"]:
+                continue
+            if params.get("verified") and bool(b["verified"]) != (params["verified"].lower() == "true"):
+                continue
+            if params.get("commodity") and (b["buyer_id"], params["commodity"]) not in wants:
+                continue
+            ids.append(int(b["buyer_id"]))
+        assert out["buyer_ids"] == sorted(ids, reverse=True), req["seq"]
+        assert out["matches"] == len(ids)
