@@ -203,3 +203,57 @@ FROM (VALUES ('train'), ('validation'), ('test')) s(split) LEFT JOIN counts c US
 UNION ALL
 SELECT 'invalid', (SELECT count(*) FROM featured WHERE arrival_date IS NULL OR modal_price IS NULL), NULL""").replace(
     "\n, featured AS", ", featured AS")
+
+_MONTHLY_CTE = """
+, featured AS (
+  SELECT *, CAST(year(arrival_date) AS INTEGER) AS year, CAST(month(arrival_date) AS INTEGER) AS month
+  FROM model_ready),
+monthly AS (
+  SELECT 'market_commodity' AS grain, CAST(NULL AS VARCHAR) AS state, market, commodity_code, year, month,
+    count(*) AS records, sum(modal_price) / count(*) AS avg_price
+  FROM featured WHERE market IS NOT NULL AND commodity_code IS NOT NULL GROUP BY market, commodity_code, year, month
+  UNION ALL
+  SELECT 'state_commodity', state, NULL, commodity_code, year, month, count(*), sum(modal_price) / count(*)
+  FROM featured WHERE state IS NOT NULL AND commodity_code IS NOT NULL GROUP BY state, commodity_code, year, month
+  UNION ALL
+  SELECT 'commodity', NULL, NULL, commodity_code, year, month, count(*), sum(modal_price) / count(*)
+  FROM featured WHERE commodity_code IS NOT NULL GROUP BY commodity_code, year, month
+  UNION ALL
+  SELECT 'market', NULL, market, NULL, year, month, count(*), sum(modal_price) / count(*)
+  FROM featured WHERE market IS NOT NULL GROUP BY market, year, month),
+indexed AS (SELECT *, CAST(year * 12 + month AS INTEGER) AS month_index FROM monthly),
+prev AS (
+  SELECT a.grain, a.state, a.market, a.commodity_code, a.year, a.month, a.month_index, b.avg_price AS prev_month_avg
+  FROM indexed a LEFT JOIN indexed b
+    ON a.grain = b.grain AND a.state IS NOT DISTINCT FROM b.state AND a.market IS NOT DISTINCT FROM b.market
+   AND a.commodity_code IS NOT DISTINCT FROM b.commodity_code AND b.month_index = a.month_index - 1)"""
+
+MONTHLY_PRICE_AVERAGES_SQL = with_clean(_MONTHLY_CTE + """
+SELECT grain, state, market, commodity_code, year, month, month_index, records, avg_price FROM indexed""")
+
+PREVIOUS_MONTH_AVERAGES_SQL = with_clean(_MONTHLY_CTE + """
+SELECT grain, state, market, commodity_code, year, month, month_index, prev_month_avg FROM prev""")
+
+HISTORICAL_FEATURES_SQL = with_clean(_MONTHLY_CTE + """,
+mc AS (
+  SELECT a.market, a.commodity_code, a.month_index, b.avg_price AS prev_year_avg,
+    avg(a.avg_price) OVER (PARTITION BY a.market, a.commodity_code ORDER BY a.month_index
+                           ROWS BETWEEN 3 PRECEDING AND 1 PRECEDING) AS prev_3_avg
+  FROM indexed a LEFT JOIN indexed b ON b.grain = 'market_commodity' AND b.market = a.market
+    AND b.commodity_code = a.commodity_code AND b.month_index = a.month_index - 12
+  WHERE a.grain = 'market_commodity'),
+spine AS (SELECT DISTINCT state, market, commodity_code, year, month,
+                 CAST(year * 12 + month AS INTEGER) AS month_index FROM featured)
+SELECT s.state, s.market, s.commodity_code, s.year, s.month, s.month_index,
+  p1.prev_month_avg AS prev_month_market_commodity, p2.prev_month_avg AS prev_month_state_commodity,
+  p3.prev_month_avg AS prev_month_commodity, p4.prev_month_avg AS prev_month_market,
+  mc.prev_year_avg AS prev_year_market_commodity, mc.prev_3_avg AS prev_3_avg_market_commodity
+FROM spine s
+LEFT JOIN prev p1 ON p1.grain = 'market_commodity' AND p1.market = s.market
+  AND p1.commodity_code = s.commodity_code AND p1.month_index = s.month_index
+LEFT JOIN prev p2 ON p2.grain = 'state_commodity' AND p2.state = s.state
+  AND p2.commodity_code = s.commodity_code AND p2.month_index = s.month_index
+LEFT JOIN prev p3 ON p3.grain = 'commodity' AND p3.commodity_code = s.commodity_code AND p3.month_index = s.month_index
+LEFT JOIN prev p4 ON p4.grain = 'market' AND p4.market = s.market AND p4.month_index = s.month_index
+LEFT JOIN mc ON mc.market = s.market AND mc.commodity_code = s.commodity_code AND mc.month_index = s.month_index
+ORDER BY s.year, s.month, s.state, s.market, s.commodity_code""")

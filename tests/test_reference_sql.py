@@ -28,6 +28,9 @@ PAIRS = {
     "commodity_code_map": (prices.commodity_code_map, prices_sql.COMMODITY_CODE_MAP_SQL),
     "commodity_monthly_trend": (prices.commodity_monthly_trend, prices_sql.COMMODITY_MONTHLY_TREND_SQL),
     "split_summary": (prices.split_summary, prices_sql.SPLIT_SUMMARY_SQL),
+    "monthly_price_averages": (prices.monthly_price_averages, prices_sql.MONTHLY_PRICE_AVERAGES_SQL),
+    "previous_month_averages": (prices.previous_month_averages, prices_sql.PREVIOUS_MONTH_AVERAGES_SQL),
+    "historical_features": (prices.historical_features, prices_sql.HISTORICAL_FEATURES_SQL),
     "prediction_errors": (evaluation.prediction_errors, evaluation_sql.PREDICTION_ERRORS_SQL),
     "regression_metrics": (evaluation.regression_metrics, evaluation_sql.REGRESSION_METRICS_SQL),
     "error_summary": (evaluation.error_summary, evaluation_sql.ERROR_SUMMARY_SQL),
