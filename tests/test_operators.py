@@ -291,3 +291,23 @@ def test_csv_files_with_different_headers_union_by_name(spark, tmp_path):
     assert set(rows) == {"Onion, Red", "Tomato"}
     assert rows["Tomato"]["State"] == "S2" and rows["Tomato"]["Modal_Price"] == "2"
     assert rows["Tomato"]["Variety"] is None
+
+
+def test_stream_batches_drop_earlier_rows_and_replay_idempotently(spark, tmp_path):
+    from mandiflow.streaming.jobs import _accept_new
+    out = str(tmp_path / "clean")
+    cols = ["record_id", "source_file", "ingested_at"] + list(RAW_COLUMNS)
+    one = ("S", "D", "M", "C", "V", "G", "05/01/2024", "10", "20", "15", "7")
+    two = ("S", "D", "M", "C2", "V", "G", "06/01/2024", "10", "20", "15", "7")
+    batch0 = _raw(spark, [(1, one)]).select(*cols)
+    batch1 = _raw(spark, [(2, one), (3, two)]).select(*cols)   # 2 repeats 1 in cleaned values
+
+    def run(batch, batch_id):
+        _accept_new(spark, batch, out, batch_id).write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+
+    run(batch0, 0)
+    run(batch1, 1)
+    first = sorted(r["record_id"] for r in spark.read.parquet(out).collect())
+    run(batch1, 1)   # the batch is replayed after a restart
+    again = sorted(r["record_id"] for r in spark.read.parquet(out).collect())
+    assert first == again == [1, 3]
