@@ -45,7 +45,8 @@ class PriceStages:
 
     @cached_property
     def fences(self) -> DataFrame:
-        return materialize(self.spark, outliers.iqr_fences(self.clean), "fences")
+        # One small row per commodity, read once by the filter: not staged.
+        return outliers.iqr_fences(self.clean)
 
     @cached_property
     def model_ready(self) -> DataFrame:
