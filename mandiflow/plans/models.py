@@ -114,11 +114,15 @@ CANDIDATES = {
     "v1": (("Ridge Regression", None), ("Random Forest", train.FOREST_V1),
            ("HistGradientBoosting", train.BOOSTED_V1)),
     "v2": (("Random Forest V2", train.FOREST_V2),
-           ("Extra Trees V2 (unbagged random-subset forest)", train.RANDOMIZED_V2),
+           ("Extra Trees V2", train.RANDOMIZED_V2),
            ("HistGradientBoosting V2", train.BOOSTED_V2)),
 }
 
 
+# Candidates whose learner stands in for one MLlib lacks, as labelled in reports.
+SUBSTITUTES = {"Extra Trees V2": "substitute: unbagged random forest, a third of the features per split"}
+
+
 def _metrics_row(preds: DataFrame) -> dict:
     scored = evaluation.scored(preds.withColumn("split", F.lit("validation")))
     row = scored.agg(*evaluation.metric_aggs()).select("mae", "rmse", evaluation.r2_from().alias("r2")).first()
@@ -154,6 +158,7 @@ def compare_models(spark: SparkSession, data_dir: str, generation: str) -> DataF
         name, cfg, model = next(f for f in fitted if f[0] == best_name["model"])
         order = assemble.V1_ORDER if generation == "v1" else assemble.V2_ORDER
         meta = {"model_name": name, "generation": generation, "feature_order": list(order),
+                "learner": SUBSTITUTES.get(name, type(model).__name__),
                 "target_transform": TARGET_TRANSFORM,
                 "split_years": {"train_end": 2024, "validation": 2025, "test_from": 2026},
                 "validation_metrics": {k: best_name[k] for k in ("mae", "rmse", "r2")}}
