@@ -1,4 +1,4 @@
-"""Bounded labelled samples and the small logistic model fitted on them."""
+"""Bounded samples and the small logistic model fitted on them."""
 
 from __future__ import annotations
 
@@ -23,6 +23,12 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, per_class: in
             .where(F.length("text") <= max_chars))
 
 
+def hashed_sample(rows: DataFrame, id: str, size: int) -> DataFrame:
+    """About ``size`` rows, or all if there are fewer, chosen by a hash of their id: the same ones on every run."""
+    steps = 1 << 40
+    return rows.where(F.pmod(F.xxhash64(F.lit("sample"), id), F.lit(steps)) < steps * size // max(size, rows.count()))
+
+
 def fit_logistic(x: np.ndarray, y: np.ndarray, penalty: float = 1.0, rounds: int = 25) -> np.ndarray:
     """Newton fit of a ridge-penalised logistic regression; weights with the intercept last.
 

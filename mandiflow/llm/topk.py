@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mandiflow.llm.blocks import Search, matrix, search_blocks, usable_vectors
+from mandiflow.llm.samples import hashed_sample
 from mandiflow.session import materialize
 
 CELLS, SAMPLE, BLOCK_ROWS = 16, 2048, 8192
@@ -103,14 +104,14 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int, id: str =
     ``score``; equal scores go to the smaller id.  See ``usable_vectors`` for the
     rows that take no part.
 
-    The top level of the tree are ``CELLS`` centres far apart in a sample of
+    The top level of the tree are ``CELLS`` centres far apart in a sample of about
     ``SAMPLE`` rows.  Cells with more than ``BLOCK_ROWS`` rows are dealt over
     several blocks, each with a tree of its own.  The sample also gives each query
     a first bound on its k-th score, which spares it the blocks out of reach.
     """
     spark = vectors.sparkSession
     rows = usable_vectors(vectors, id, vector)
-    sample = rows.orderBy(F.xxhash64("id"), "id").limit(SAMPLE).collect()
+    sample = hashed_sample(rows, "id", SAMPLE).orderBy("id").collect()
     known_ids = np.array([r.id for r in sample], np.int64)
     known = np.array([r.v for r in sample] or np.empty((0, 1)))
     centres = known[:1]

@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mandiflow.llm.samples import hashed_sample
+
 _SAMPLE = 10_000
 
 
@@ -72,7 +74,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow", id: s
     urls = pages.select(F.col(id).alias("id"), host.alias("host"), path.alias("path"), F.lit(True).alias("is_url"))
     urls = urls.withColumn("key", _key(F.col("host"))).withColumn("salt", F.xxhash64("id", "path"))
     ranges = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sample = sorted((r.key, r.salt) for r in urls.orderBy("salt").limit(_SAMPLE).select("key", F.xxhash64("salt").alias("salt")).collect())
+    sample = sorted((r.key, r.salt) for r in hashed_sample(urls, "salt", _SAMPLE).select("key", "salt").collect())
     cuts = sorted({sample[k * len(sample) // ranges] for k in range(1, ranges)}) if sample else []
 
     @F.arrow_udf("int")
@@ -86,7 +88,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow", id: s
                         pa.list_(pa.int32()))
 
     columns = ["part", "key", "is_url", "host", "path", "verdict", "id"]
-    urls = urls.withColumn("part", range_of("key", F.xxhash64("salt"))).withColumn("verdict", F.lit(None).cast("string"))
+    urls = urls.withColumn("part", range_of("key", "salt")).withColumn("verdict", F.lit(None).cast("string"))
     named = rules.select("host", "path", "verdict", F.lit(False).alias("is_url"), F.lit(None).cast(kind).alias("id"))
     named = named.withColumn("key", _key(F.col("host"))).withColumn("part", F.explode(ranges_of("key")))
     found = (urls.select(columns).unionByName(named.select(columns)).repartition(ranges, "part")
