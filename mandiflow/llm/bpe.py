@@ -14,7 +14,7 @@ from __future__ import annotations
 import json
 import math
 import unicodedata
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from struct import pack
 
@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 _WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 _END = " "  # stands for the word-end suffix in the automaton
-_CACHED_WORDS, _CACHED_LENGTH = 600_000, 64
+_CACHED_WORDS, _CACHED_LENGTH = 400_000, 64
 
 
 def _byte_letters() -> dict[int, str]:
@@ -45,7 +45,7 @@ class _Fits(dict):
         self._crossed = crossed
 
     def __missing__(self, pair: tuple[int, int]) -> bool:
-        if len(self) > _CACHED_WORDS:
+        if len(self) >= 2 * _CACHED_WORDS:
             self.clear()
         fits = self[pair] = not self._crossed(*pair)
         return fits
@@ -73,6 +73,7 @@ class WordBpe(dict):
         self._halves: dict[int, tuple[int, int]] = {}
         self._merged: dict[tuple[int, int], int] = {}
         self._fits = _Fits(self._crossed)
+        self._older: dict[str, bytes] = {}
         self._edges: dict[tuple[int, int], list[tuple[int, float]]] = {}
         for rank, (a, b) in enumerate(model["merges"]):
             whole, pair = ids[a + b], (ids[a], ids[b])
@@ -120,38 +121,39 @@ class WordBpe(dict):
         return False
 
     def __missing__(self, chunk: str) -> bytes:
-        words = _WORD.findall(chunk)
-        ids = self._word(chunk) if words == [chunk] else b"".join(map(self.__getitem__, words))
+        ids = self._older.get(chunk)
+        if ids is None:
+            words = _WORD.findall(chunk)
+            ids = self._word(chunk) if words == [chunk] else b"".join(map(self.__getitem__, words))
         if len(chunk) <= _CACHED_LENGTH:
-            if len(self) > _CACHED_WORDS:
+            if len(self) >= _CACHED_WORDS:  # words in use come back from the older half, the others are forgotten
+                self._older = dict(self)
                 self.clear()
             self[chunk] = ids
         return ids
 
     def _word(self, word: str) -> bytes:
         text = word.encode("utf-8", "replace").decode("latin-1").translate(self._letters) + _END
-        greedy = [found for _, found in self._tokens.iter_long(text)]
-        ids = [token for _, token in greedy]
-        if sum(size for size, _ in greedy) == len(text) and all(map(self._fits.__getitem__, zip(ids, ids[1:]))):
+        # Mostly the longest tokens fit one another as they stand.
+        longest = [found for _, found in self._tokens.iter_long(text)]
+        ids = [token for _, token in longest]
+        if all(map(self._fits.__getitem__, zip(ids, ids[1:]))) and sum(size for size, _ in longest) == len(text):
             return pack(f"<{len(ids)}I", *ids)
-        # The longest token from each place on; of those that start together the automaton finds longer ones later.
-        longest = {end - found[0]: found for end, found in self._tokens.iter(text)}
-        taken: list[tuple[int, int]] = []
-        dead, at = set(), 0
-        found = longest[-1]
+        fits, taken, dead, at = self._fits, [], set(), 0
+        found = longest[0]
         while at < len(text):
-            while found and (at + found[0] in dead or taken and not self._fits[taken[-1][1], found[1]]):
+            while found and (at + found[0] in dead or taken and not fits[taken[-1][1], found[1]]):
                 found = self._shorter[found[1]]
             if found:
                 taken.append(found)
                 at += found[0]
-                found = longest.get(at - 1)
+                found = next(self._tokens.iter_long(text, at), (at, None))[1] if at < len(text) else None
             else:
                 # What stands to the left is the one encoding of the text up to here, so no other way leads here either.
                 dead.add(at)
                 found = taken.pop()
                 at -= found[0]
-        return pack(f"<{len(taken)}I", *[t for _, t in taken])
+        return pack(f"<{len(taken)}I", *[token for _, token in taken])
 
     def encode(self, text: str | None) -> bytes:
         """Token ids of a whole text, four little-endian bytes each; none for null."""
@@ -184,6 +186,13 @@ def load_bpe(path: str) -> WordBpe:
     return WordBpe(path)
 
 
+def _in_parts(convert: Callable[[list], pa.Array], batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """Convert few values at a time, so that a batch of long texts is never held twice."""
+    for batch in batches:
+        for at in range(0, len(batch), 200):
+            yield convert(batch.slice(at, 200).to_pylist())
+
+
 def encode_texts(docs: DataFrame, path: str, text: str = "text", ids: str = "ids") -> DataFrame:
     """Add the token ids of each whole text as binary, four little-endian bytes an id.
 
@@ -191,18 +200,16 @@ def encode_texts(docs: DataFrame, path: str, text: str = "text", ids: str = "ids
     replaced; all other columns stay.
     """
     @F.arrow_udf("binary")
-    def encoded(texts: pa.Array) -> pa.Array:
-        bpe = load_bpe(path)
-        return pa.array([bpe.encode(t.as_py()) for t in texts], pa.binary())
+    def encoded(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return _in_parts(lambda part: pa.array(map(load_bpe(path).encode, part), pa.binary()), texts)
 
-    return docs.withColumn(ids, encoded.asNondeterministic()(text))
+    return docs.withColumn(ids, encoded(text))
 
 
 def decode_ids(tokens: DataFrame, path: str, ids: str = "ids", text: str = "decoded") -> DataFrame:
     """Add the text that the ids stand for, tokens spelled as in the vocabulary with spaces between them."""
     @F.arrow_udf("string")
-    def decoded(values: pa.Array) -> pa.Array:
-        bpe = load_bpe(path)
-        return pa.array([bpe.decode(v.as_py() or b"").decode() for v in values], pa.string())
+    def decoded(values: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return _in_parts(lambda part: pa.array([load_bpe(path).decode(v or b"").decode() for v in part], pa.string()), values)
 
-    return tokens.withColumn(text, decoded.asNondeterministic()(ids))
+    return tokens.withColumn(text, decoded(ids))
