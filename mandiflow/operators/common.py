@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from mandiflow.session import materialize
+
 _ONE = "__one"
 
 
@@ -60,8 +62,9 @@ def global_rank(df: DataFrame, order_col: str, rank_col: str = "rank") -> DataFr
     Rows are range-partitioned and sorted within partitions; each row gets its
     position inside its partition from ``monotonically_increasing_id`` (the
     partition index sits in the upper bits), and a small table of per
-    partition counts gives the offsets.  The result is materialised by the
-    caller when it must survive a lost executor.
+    partition counts gives the offsets.  The numbered rows are written before
+    they are counted: planned twice, the range partitioning would draw other
+    bounds each time, and ranks would repeat.
     """
     spark = df.sparkSession
     parts = max(1, spark.sparkContext.defaultParallelism)
@@ -69,9 +72,10 @@ def global_rank(df: DataFrame, order_col: str, rank_col: str = "rank") -> DataFr
     mid = F.monotonically_increasing_id()
     tagged = ordered.withColumn("_mid", mid).withColumn("_pid", F.shiftright("_mid", 33)) \
         .withColumn("_pos", F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1)))
+    tagged = materialize(spark, tagged.drop("_mid"), "ranked")
     counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"), F.min(order_col).alias("_first"))
     w = Window.orderBy("_first").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(w), F.lit(0))).select("_pid", "_offset")
     return (tagged.join(F.broadcast(offsets), "_pid")
             .withColumn(rank_col, F.col("_offset") + F.col("_pos") + 1)
-            .drop("_mid", "_pid", "_pos", "_offset"))
+            .drop("_pid", "_pos", "_offset"))

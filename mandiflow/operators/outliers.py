@@ -21,16 +21,14 @@ def iqr_fences(clean: DataFrame, by: str = "commodity", column: str = "modal_pri
 
 
 def remove_iqr_outliers(clean: DataFrame, fences: DataFrame, by: str = "commodity",
-                        column: str = "modal_price", broadcast_fences: bool = True) -> DataFrame:
+                        column: str = "modal_price") -> DataFrame:
     """Keep rows with a date, ordered prices and ``lower <= value <= upper``.
 
-    There is one fence row per commodity (hundreds, not growing with the
-    price rows), so the fences are broadcast and the price rows never shuffle.
-    A commodity with no fence is dropped by the inner join.
+    There is one fence row per group.  Spark knows the size of the written
+    fences and broadcasts them only while they are small.  A group with no fence
+    is dropped by the inner join.
     """
-    f = fences.select(by, "lower", "upper")
-    f = F.broadcast(f) if broadcast_fences else f
-    joined = clean.join(f, by, "inner")
+    joined = clean.join(fences.select(by, "lower", "upper"), by, "inner")
     keep = (F.col("arrival_date").isNotNull()
             & (F.col("min_price") <= F.col(column)) & (F.col(column) <= F.col("max_price"))
             & (F.col("lower") <= F.col(column)) & (F.col(column) <= F.col("upper")))

@@ -252,7 +252,7 @@ def score_price_table(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = train.predict_trees(bundle.model, matrix, keep=("record_id",))
     out = rows.join(scored, "record_id").select(
         "record_id", "state", "district", "market", "commodity", "variety", "grade", "arrival_date", "split",
-        F.col("modal_price").alias("actual"), F.coalesce("predicted", F.lit(0.0)).alias("predicted"))
+        F.col("modal_price").alias("actual"), "predicted")
     out = out.withColumn("abs_error", F.abs(F.col("actual") - F.col("predicted")))
     return publish(spark, out, data_dir, "scored_prices")
 

@@ -195,6 +195,16 @@ def test_global_rank_is_dense_and_ordered(spark):
     assert [r["rank"] for r in ranked] == list(range(1, 3001))
 
 
+def test_global_rank_does_not_depend_on_shared_shuffles(spark):
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        ranked = global_rank(spark.range(0, 1_000_000, 1, 16).select((F.col("id") * 7 % 1_000_003).alias("seq")), "seq", "rank")
+        found = ranked.agg(F.count_distinct("rank"), F.min("rank"), F.max("rank")).first()
+        assert tuple(found) == (1_000_000, 1, 1_000_000)
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+
+
 def test_validators(spark):
     df = spark.createDataFrame([("9876543210",), ("5876543210",), ("98765",), (" 9876543210 ",),
                                 ("+91 9876543210",), (None,)], "p string")
