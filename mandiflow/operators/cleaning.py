@@ -60,15 +60,15 @@ def first_failed_rule(essential=ESSENTIAL_COLUMNS) -> Column:
             .when(bad_range_rule(), F.lit("bad_range")))
 
 
-def parsed_prices(raw: DataFrame, keep_raw: bool = False) -> DataFrame:
+def parsed_prices(raw: DataFrame, keep_raw: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
     """Raw rows with their cleaned columns and the first row-level rule failed.
 
     With ``keep_raw`` the raw text columns are carried with a prefix, since
     Spark resolves names case-insensitively and ``State`` would clash with
-    ``state``.
+    ``state``.  Columns named in ``keep`` are carried as they are.
     """
     extra = [F.col(c).alias(_RAW_PREFIX + c) for c in RAW_COLUMNS] if keep_raw else []
-    return (raw.select("record_id", *parse_raw(raw), *extra)
+    return (raw.select("record_id", *parse_raw(raw), *keep, *extra)
             .withColumn("reason", first_failed_rule()))
 
 
@@ -141,11 +141,13 @@ def cleaning_report(raw: DataFrame) -> DataFrame:
 def rejected_rows(raw: DataFrame) -> DataFrame:
     """Quarantine: every raw row cleaning rejects, with its first failed rule.
 
-    For duplicates, ``kept_record_id`` is the surviving row's id, found with a
-    window minimum over the cleaned columns (one shuffle of the valid rows).
+    For duplicates, ``kept_record_id`` is the surviving row's id.  Rows that fail
+    a rule take no part in that search: they get a key of their own, so thousands
+    of blank rows never meet in one task.
     """
     rows = parsed_prices(raw, keep_raw=True)
-    w = Window.partitionBy(*CLEAN_COLUMNS)
+    own = F.when(F.col("reason").isNotNull(), F.col("record_id"))
+    w = Window.partitionBy(own, *CLEAN_COLUMNS)
     kept = F.when(F.col("reason").isNull(), F.min("record_id").over(w))
     flagged = rows.withColumn("kept_record_id", kept)
     reason = F.coalesce(F.col("reason"), F.when(

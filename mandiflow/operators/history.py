@@ -18,7 +18,6 @@ GRAINS = (
     ("market", ("market",)),
 )
 SERIES_KEYS = ("grain", "state", "market", "commodity_code")
-_KEY_TYPES = {"state": "string", "market": "string", "commodity_code": "int"}
 
 
 def monthly_averages(featured: DataFrame) -> DataFrame:
@@ -32,24 +31,20 @@ def monthly_averages(featured: DataFrame) -> DataFrame:
     agg = (featured.groupingSets(sets, "state", "market", "commodity_code", "year", "month")
            .agg(F.sum("modal_price").alias("s"), F.count(F.lit(1)).alias("records"),
                 F.grouping_id().alias("gid")))
-    out = None
+    grains = []
     for name, keys in GRAINS:
         # grouping_id() sets one bit per grouping column left out, first column
         # highest: state, market, commodity_code, year, month.
         mask = sum(1 << (4 - i) for i, k in enumerate(("state", "market", "commodity_code"))
                    if k not in keys)
-        part = agg.filter(F.col("gid") == mask)
+        complete = F.col("gid") == mask
         for k in keys:
-            part = part.filter(F.col(k).isNotNull())
-        part = part.select(
-            F.lit(name).alias("grain"),
-            *[(F.col(k) if k in keys else F.lit(None).cast(_KEY_TYPES[k])).alias(k)
-              for k in ("state", "market", "commodity_code")],
-            "year", "month", (F.col("year") * 12 + F.col("month")).alias("month_index"),
-            F.col("records").cast("bigint").alias("records"),
-            (F.col("s") / F.col("records")).alias("avg_price"))
-        out = part if out is None else out.unionByName(part)
-    return out
+            complete = complete & F.col(k).isNotNull()
+        grains.append(F.when(complete, F.lit(name)))
+    return agg.withColumn("grain", F.coalesce(*grains)).where("grain is not null").select(
+        "grain", "state", "market", "commodity_code", "year", "month",
+        (F.col("year") * 12 + F.col("month")).alias("month_index"), "records",
+        (F.col("s") / F.col("records")).alias("avg_price"))
 
 
 def _series_window(keys=SERIES_KEYS):

@@ -313,7 +313,7 @@ def test_stream_batches_drop_earlier_rows_and_replay_idempotently(spark, tmp_pat
     batch1 = _raw(spark, [(2, one), (3, two)]).select(*cols)   # 2 repeats 1 in cleaned values
 
     def run(batch, batch_id):
-        _accept_new(spark, batch, out, batch_id).write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+        _accept_new(batch, out, batch_id)
 
     run(batch0, 0)
     run(batch1, 1)
