@@ -27,10 +27,15 @@ _BOXES = set("article body div main section table tbody td th tr".split())
 _BLOCKS = _BOXES | set("address blockquote caption center dd details dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 html li ol p "
                        "pre summary ul hr".split())
 _BOILERPLATE = set("aside button dialog footer form head header menu nav".split())
-_NOTES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|commentlist|consent|cookies?|disqus|footer|header|masthead|menu|modal|nav"
-    r"|navbar|navigation|newsletter|notices?|pagination|popup|promo\w*|related|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar"
-    r"|widget)(?=$|[\s_-])", re.I)
+_HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
+# Whole names only: longer ones such as "with-sidebar" or "related-work" often belong to the text.
+_NOTES = set(
+    "ad ads adsbygoogle advert advertisement advertisements advertising adverts ad-banner ad-container ad-slot ad-unit ad-wrapper banner "
+    "breadcrumb breadcrumbs comment comments commentlist comment-list comments-area comment-section comments-section consent cookie "
+    "cookies cookie-banner cookie-bar cookie-consent cookie-notice disqus disqus_thread footer site-footer page-footer header site-header "
+    "masthead menu main-menu nav-menu modal nav navbar main-nav navigation main-navigation post-navigation site-navigation newsletter "
+    "newsletter-signup pagination popup promo promos promotion promotions related related-articles related-posts related-stories share "
+    "share-buttons sharing sidebar social social-links social-share sponsor sponsored sponsors subscribe toolbar widget widget-area".split())
 _DIGITS = re.compile(r"\d+")
 
 
@@ -41,14 +46,17 @@ class Block:
     plain: int  # characters outside links
 
 
-def text_blocks(page: str | None) -> list[Block]:
+def text_blocks(page: str | None, shown: frozenset[int] = frozenset()) -> list[Block]:
     """The blocks of readable text in page order, without those in boilerplate elements.
 
-    White space in a block becomes one space.  Tags left open end with what
-    encloses them; unfinished markup at the end is no text.
+    Boxes named like boilerplate are left out too, unless one holds most of the
+    page's text outside links.  White space in a block becomes one space.  Tags
+    left open end with what encloses them; unfinished markup at the end is no
+    text.  ``shown`` has the places of boxes that are read whatever their names.
     """
     blocks: list[Block] = []
-    open_tags = [("", "", False)]  # tag, path of the boxes around, hidden
+    open_tags = [("", "", 0)]  # tag, path of the boxes around, what hides it: 0 nothing, -1 an element, else the place of a named box
+    held: Counter[int] = Counter()  # characters outside links by what hides them
     words: list[str] = []
     link, plain = False, 0
     page = page or ""
@@ -62,9 +70,12 @@ def text_blocks(page: str | None) -> list[Block]:
 
     def read(text: str) -> None:
         nonlocal plain
-        if text and not open_tags[-1][2]:
-            words.append(text)
-            plain += 0 if link else len(text)
+        if text:
+            hidden, size = open_tags[-1][2], 0 if link else len(text.strip())
+            held[hidden] += size
+            if not hidden:
+                words.append(text)
+                plain += size
 
     at = 0
     for m in _MARKUP.finditer(page):
@@ -95,11 +106,16 @@ def text_blocks(page: str | None) -> list[Block]:
         _, path, hidden = open_tags[-1]
         if tag in _BOXES:
             path += "/" + ".".join([tag, *_DIGITS.sub("", marks.get("class", "")).lower().split()])
-        hidden |= tag in _BOILERPLATE or tag != "body" and any(map(_NOTES.search, marks.values()))
+        if tag in _BOILERPLATE:
+            hidden = -1
+        elif not hidden and tag != "body" and tag not in _HEADINGS and at not in shown:
+            hidden = 0 if _NOTES.isdisjoint(" ".join(marks.values()).lower().split()) else at
         open_tags.append((tag, path, hidden))
     read(page[at:])
     end_block()
-    return blocks
+    del held[-1]
+    most = [place for place, size in held.items() if place and 2 * size > held.total()]
+    return text_blocks(page, shown.union(most)) if most else blocks
 
 
 def main_path(blocks: list[Block]) -> str:

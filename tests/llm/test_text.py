@@ -77,6 +77,15 @@ def test_consensus_overrules_one_page():
     assert main_text(page, "/div.absent").startswith("Long talk")
 
 
+def test_names_that_only_resemble_boilerplate():
+    text = "<p>" + "A long story. " * 9 + "</p>"
+    want = ("A long story. " * 9).strip()
+    for name in ("class='content with-sidebar'", "class=elementor-widget", "id=social-history", "class=widget"):
+        assert main_text(f"<body><div {name}>{text}</div><div class=share>Tell others</div></body>", None) == want
+    kept = f"<article>{text}<h2 id=related>Before us</h2><section id=related-work>Others</section><div class='x related'>Read on</div></article>"
+    assert main_text(kept, None) == want + "\nBefore us\nOthers"
+
+
 def _slow_fingerprint(text: str) -> int:
     words = [w for w in "".join(chr(ord(c) + 32) if "A" <= c <= "Z" else c for c in text).translate(
         {ord(c): " " for c in "\t\n\v\f\r"}).split(" ") if w]
