@@ -119,15 +119,32 @@ def text_blocks(page: str | None, shown: frozenset[int] = frozenset()) -> list[B
 
 
 def main_path(blocks: list[Block]) -> str:
-    """Path of the container with the main text: an article if one holds most of it, else the innermost that does."""
+    """Path of the container with the main text: an article if one holds most of it, else the innermost that does.
+
+    That container often lacks the title and the lead beside it, so those around
+    it are taken as long as they add text that is not mostly links.
+    """
     held: Counter[str] = Counter()
+    length: Counter[str] = Counter()
     for block in blocks:
         parts = block.path.split("/")
         for k in range(1, len(parts) + 1):
-            held["/".join(parts[:k])] += block.plain
-    most = sorted((p for p, n in held.items() if n >= 0.8 * held[""]), key=len)
-    articles = [p for p in most if re.match(r"(article|main)\b", p.rpartition("/")[2])]
-    return (articles or most[::-1] or [""])[0]
+            path = "/".join(parts[:k])
+            held[path] += block.plain
+            length[path] += len(block.text)
+    if not held[""]:
+        return ""
+    most = sorted((p for p, n in held.items() if p and n >= 0.8 * held[""]), key=len)
+    if articles := [p for p in most if re.match(r"(article|main)\b", p.rpartition("/")[2])]:
+        return articles[0]
+    best = most.pop() if most else ""
+    for outer in reversed(most):
+        added = length[outer] - length[best]
+        if 2 * (held[outer] - held[best]) < added:
+            break
+        if added:
+            best = outer
+    return best
 
 
 def main_text(page: str | None, path: str | None) -> str:

@@ -10,7 +10,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from mandiflow.llm.extraction import extract_main_text, main_text
+from mandiflow.llm.extraction import extract_main_text, main_path, main_text, text_blocks
 from mandiflow.llm.quality import fit_quality, score_quality
 from mandiflow.llm.sharding import hilbert_index, hilbert_shards
 from mandiflow.llm.simhash import fingerprint, near_duplicates
@@ -86,6 +86,14 @@ def test_names_that_only_resemble_boilerplate():
     assert main_text(kept, None) == want + "\nBefore us\nOthers"
 
 
+def test_title_and_lead_beside_the_main_container():
+    links = "<div class=more>" + "<p><a href=/x>Another story</a></p>\n" * 3 + "</div>"
+    story = "A long story. " * 9
+    page = f"<body>{links}<div class=post><h1>Title</h1><p>Lead</p><div><div class=entry-content><p>{story}</p></div></div></div></body>"
+    assert main_path(text_blocks(page)) == "/body/div.post"
+    assert main_text(page, None) == f"Title\nLead\n{story.strip()}"
+
+
 def _slow_fingerprint(text: str) -> int:
     words = [w for w in "".join(chr(ord(c) + 32) if "A" <= c <= "Z" else c for c in text).translate(
         {ord(c): " " for c in "\t\n\v\f\r"}).split(" ") if w]
