@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mandiflow.llm.samples import apply_logistic, fit_logistic, labelled_texts
+from mandiflow.llm.samples import apply_logistic, calibrate, fit_logistic, labelled_texts
 
 LANG_BUCKETS, SOURCE_BUCKETS = 16, 64
 
@@ -105,7 +105,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, per_class: int = 3000, pool:
 
     docs = docs.select("doc_id", "text", *_metadata_columns(docs))
     wanted = ["doc_id", features("text").alias("_text"), "lang", "source", "n_chars"]
-    known = labelled_texts(docs, labels, "quality", per_class, max_chars).select("_label", *wanted).collect()
+    known = labelled_texts(docs, labels, "quality", per_class, max_chars).select("_label", "_total", *wanted).collect()
     ids = (docs.select("doc_id").join(labels.select("doc_id"), "doc_id", "left_anti").distinct()
            .orderBy(F.xxhash64("doc_id"), "doc_id").limit(pool))
     free = docs.join(F.broadcast(ids), "doc_id").where(F.length("text") <= max_chars).select(*wanted).collect()
@@ -124,8 +124,9 @@ def fit_quality(docs: DataFrame, labels: DataFrame, per_class: int = 3000, pool:
     learn = ~kept if (~kept).any() else kept
     w_text, w_meta = co_train(text[learn], meta[learn], y[learn], text_pool, meta_pool)
     both = np.stack([_logit(apply_logistic(text[kept], w_text)), _logit(apply_logistic(meta[kept], w_meta))], 1)
-    # The sample holds the classes in other shares than the labels do; the penalty keeps either view from ruling alone.
-    return QualityModel(*(tuple(map(float, w)) for w in (w_text, w_meta, fit_logistic(both, y[kept]))))
+    # The penalty keeps either view from ruling alone.
+    w_both = calibrate(both, y[kept], {r._label: r._total for r in known})
+    return QualityModel(*(tuple(map(float, w)) for w in (w_text, w_meta, w_both)))
 
 
 def score_quality(docs: DataFrame, model: QualityModel, score: str = "quality") -> DataFrame:

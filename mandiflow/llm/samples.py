@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 
 def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, per_class: int, max_chars: int) -> DataFrame:
-    """Documents of at most ``per_class`` labelled ids of either class, with column ``label``.
+    """Documents of at most ``per_class`` labelled ids of either class, with their class in ``_label``.
+
+    ``_total`` counts all labelled ids of the class, sampled or not.
 
     The ids with the smallest hash are taken, so the choice is the same on every
     run.  Texts over ``max_chars`` characters stay out of the sample; together
@@ -18,7 +20,8 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, per_class: in
     known = (labels.where(F.col(label).isin(0, 1)).groupBy("doc_id").agg(F.max(label).alias("_label"))
              .withColumn("_order", F.xxhash64("doc_id")))
     picked = [known.where(F.col("_label") == c).orderBy("_order", "doc_id").limit(per_class) for c in (0, 1)]
-    ids = picked[0].unionByName(picked[1]).select(F.col("doc_id").alias("_id"), "_label")
+    totals = known.groupBy("_label").agg(F.count("*").alias("_total"))
+    ids = picked[0].unionByName(picked[1]).join(F.broadcast(totals), "_label").select(F.col("doc_id").alias("_id"), "_label", "_total")
     return (docs.join(F.broadcast(ids), F.col("doc_id") == F.col("_id")).drop("_id")
             .where(F.length("text") <= max_chars))
 
@@ -58,6 +61,18 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, penalty: float = 1.0, rounds: int
     return w
 
 
+def calibrate(x: np.ndarray, y: np.ndarray, totals: dict[int, int]) -> np.ndarray:
+    """Logistic fit on a sample of both classes, its intercept moved to their shares in ``totals``.
+
+    Classes are sampled up to a fixed number each; without the move, the scores
+    would depend on how much of the larger class was left out.
+    """
+    w = fit_logistic(x, y)
+    if 0 < y.sum() < len(y):
+        w[-1] += np.log(totals[1] / totals[0]) - np.log(y.sum() / (len(y) - y.sum()))
+    return w
+
+
 def sigmoid(v: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(v, -40, 40)))
 

@@ -23,7 +23,7 @@ import zstandard as zstd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mandiflow.llm.samples import apply_logistic, fit_logistic, labelled_texts
+from mandiflow.llm.samples import apply_logistic, calibrate, labelled_texts
 
 WINDOW_BYTES = 48
 PROSE_BYTES = 110_000
@@ -146,7 +146,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = 3000, max_
     pair = (b" %s %s " % (prose, telling), b" %s %s " % (prose, filler))
     known = parts[0, True] + parts[1, True]
     y = np.repeat([0.0, 1.0], [len(parts[0, True]), len(parts[1, True])])
-    weights = fit_logistic(_evidence(known, *pair), y) if known else np.zeros(7)
+    weights = calibrate(_evidence(known, *pair), y, {r._label: r._total for r in rows}) if known else np.zeros(7)
     return ToxicityModel(*pair, tuple(map(float, weights)))
 
 

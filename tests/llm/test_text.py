@@ -55,6 +55,16 @@ def test_classifiers_on_held_out_rows(labelled, fit, add, label):
     assert {r.p for r in add(docs, fit(docs, labels.limit(0)), score="p").collect()} == {0.5}
 
 
+@pytest.mark.parametrize("fit, add, label", [(fit_toxicity, score_toxicity, "toxic"), (fit_quality, score_quality, "quality")])
+def test_scores_follow_the_shares_of_all_labels(spark, fit, add, label):
+    """Made-up words say nothing about these labels, so scores must be near the rare class's share, a tenth."""
+    draw = random.Random(4)
+    docs = spark.createDataFrame([(i, _words(draw, 40), "en", "s", 200) for i in range(900)], DOCS)
+    labels = docs.select("doc_id", (F.col("doc_id") % 10 == 0).cast("int").alias(label))
+    scores = add(docs, fit(docs, labels, per_class=90), score="p").agg(F.median("p")).first()[0]
+    assert 0.03 < scores < 0.25
+
+
 def test_main_text_without_template_parts(spark):
     article = ("<article class='post-{n}'><h1>Wheat &amp; rice</h1><p>First   line<br>goes on<p class=lead>Second <b>bold</b> one"
                "<ul><li>a<li>b</ul><div class='comments'>Nice!</div><form>Name</form></article>")
