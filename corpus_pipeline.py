@@ -18,9 +18,9 @@ from mandiflow.session import materialize
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the documents that are likelier ordinary than toxic."""
+    """Drop the documents that are likelier toxic than ordinary; without labels to learn from, none."""
     scored = score_toxicity(docs, fit_toxicity(docs, training_labels(spark, data_dir)), score="_toxicity")
-    return scored.where("_toxicity < 0.5").select(docs.columns)
+    return scored.where("_toxicity <= 0.5").select(docs.columns)
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

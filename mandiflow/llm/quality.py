@@ -97,7 +97,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, per_class: int = 3000, pool:
     """Fit on at most ``per_class`` labelled documents of either class and ``pool`` unlabelled ones.
 
     Only numbers computed from the texts reach the Spark driver.  Without labelled
-    documents every score is one half.
+    documents of both classes every score is one half.
     """
     @F.arrow_udf("array<double>")
     def features(texts: pa.Array) -> pa.Array:

@@ -44,7 +44,7 @@ def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is toxic, learnt from the labels outside the held-out fifth."""
     docs = _table(spark, data_dir, "documents")
     scored = score_toxicity(docs, fit_toxicity(docs, training_labels(spark, data_dir)), score="score")
-    return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+    return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") > 0.5).cast("int").alias("predicted"))
 
 
 def quality(spark: SparkSession, data_dir: str) -> DataFrame:

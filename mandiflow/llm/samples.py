@@ -65,11 +65,13 @@ def calibrate(x: np.ndarray, y: np.ndarray, totals: dict[int, int]) -> np.ndarra
     """Logistic fit on a sample of both classes, its intercept moved to their shares in ``totals``.
 
     Classes are sampled up to a fixed number each; without the move, the scores
-    would depend on how much of the larger class was left out.
+    would depend on how much of the larger class was left out.  One class alone
+    teaches no difference: every score is then one half.
     """
+    if not 0 < y.sum() < len(y):
+        return np.zeros(x.shape[1] + 1)
     w = fit_logistic(x, y)
-    if 0 < y.sum() < len(y):
-        w[-1] += np.log(totals[1] / totals[0]) - np.log(y.sum() / (len(y) - y.sum()))
+    w[-1] += np.log(totals[1] / totals[0]) - np.log(y.sum() / (len(y) - y.sum()))
     return w
 
 

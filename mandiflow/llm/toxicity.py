@@ -130,7 +130,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = 3000, max_
     """Learn from at most ``per_class`` labelled texts of either class (``labels.toxic``).
 
     Every third text calibrates the threshold, the others make the dictionaries.
-    Without labelled texts every score is one half.
+    Without labelled texts of both classes every score is one half.
     """
     rows = labelled_texts(docs.select("doc_id", "text"), labels, "toxic", per_class, max_chars).collect()
     rows = sorted({r.text: r for r in rows}.values(), key=lambda r: (r._label, r.doc_id))

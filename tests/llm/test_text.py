@@ -10,6 +10,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+from corpus_pipeline import drop_low_quality, drop_toxic
 from mandiflow.llm.extraction import extract_main_text, main_path, main_text, text_blocks
 from mandiflow.llm.quality import fit_quality, score_quality
 from mandiflow.llm.sharding import hilbert_index, hilbert_shards
@@ -65,6 +66,14 @@ def test_scores_follow_the_shares_of_all_labels(spark, fit, add, label):
     assert 0.03 < scores < 0.25
 
 
+@pytest.mark.parametrize("known", ["false", "toxic = 1", "quality = 0"])
+def test_stages_keep_all_documents_when_labels_teach_nothing(spark, labelled, tmp_path, known):
+    docs, labels, _ = labelled
+    labels.where(known).write.parquet(f"{tmp_path}/labels.parquet")
+    for stage in (drop_toxic, drop_low_quality):
+        assert stage(spark, docs, str(tmp_path)).count() == docs.count()
+
+
 def test_main_text_without_template_parts(spark):
     article = ("<article class='post-{n}'><h1>Wheat &amp; rice</h1><p>First   line<br>goes on<p class=lead>Second <b>bold</b> one"
                "<ul><li>a<li>b</ul><div class='comments'>Nice!</div><form>Name</form></article>")
