@@ -11,7 +11,6 @@ threshold calibrated on labelled texts turns them into a score.
 from __future__ import annotations
 
 import math
-import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -28,8 +27,9 @@ from mandiflow.llm.samples import apply_logistic, calibrate, labelled_texts
 WINDOW_BYTES = 48
 PROSE_BYTES = 110_000
 CONTRAST_BYTES = 4096
-_NOT_WORD = re.compile(rb"[\x00-\x40\x5b-\x60\x7b-\x7f]+")
-# The shortest match is as long as a short word with its spaces: pieces of words are no evidence.
+_REPEATS = (0, 6, 3, 2, 2, 2)  # by the length of a word
+_WORD_BYTES = bytes(b if b > 127 or chr(b).isalpha() else 32 for b in range(256))
+# The shortest match is seven bytes: pieces of words are no evidence.
 # Each window ends in a run that compresses well: a block that gains too little would be stored as it
 # is, which hides small differences, and matches starting in its last eight bytes would not be found.
 _TAIL = b"\n" * 24
@@ -46,8 +46,14 @@ class ToxicityModel:
 
 
 def plain_words(text: str | None) -> bytes:
-    """Lower-case words in UTF-8, each with one space on either side."""
-    return b" " + _NOT_WORD.sub(b" ", (text or "").lower().encode("utf-8", "replace")).strip() + b" "
+    """Lower-case words in UTF-8, each with one space on either side.
+
+    Words under six bytes are repeated up to that length.  With the space behind
+    them they are then long enough to match, even where the match before has
+    taken the space in front; more spaces would be taken with it.
+    """
+    words = (text or "").lower().encode("utf-8", "replace").translate(_WORD_BYTES).split()
+    return b" " + b" ".join([w if len(w) > 5 else w * _REPEATS[len(w)] for w in words]) + b" "
 
 
 def _telling_words(toxic: list[bytes], ordinary: list[bytes]) -> bytes:

@@ -66,6 +66,21 @@ def test_scores_follow_the_shares_of_all_labels(spark, fit, add, label):
     assert 0.03 < scores < 0.25
 
 
+def test_short_insults_are_evidence(spark):
+    """Made-up texts; every third one has an invented insult of four letters, two or three times."""
+    draw = random.Random(6)
+    rows = []
+    for i in range(900):
+        words = _words(draw, 60).split()
+        for _ in range(draw.randint(2, 3) if i % 3 == 0 else 0):
+            words.insert(draw.randrange(len(words)), draw.choice(["zwik", "vork"]))
+        rows.append((i, " ".join(words)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = docs.select("doc_id", (F.col("doc_id") % 3 == 0).cast("int").alias("toxic"))
+    found = score_toxicity(docs, fit_toxicity(docs, labels.where("doc_id % 5 > 0"))).where("doc_id % 5 = 0").collect()
+    assert np.mean([(r.toxicity > 0.5) == (r.doc_id % 3 == 0) for r in found]) > 0.95
+
+
 @pytest.mark.parametrize("known", ["false", "toxic = 1", "quality = 0"])
 def test_stages_keep_all_documents_when_labels_teach_nothing(spark, labelled, tmp_path, known):
     docs, labels, _ = labelled
