@@ -26,7 +26,6 @@ from mandiflow.llm.samples import apply_logistic, calibrate, labelled_texts
 
 WINDOW_BYTES = 48
 PROSE_BYTES = 110_000
-CONTRAST_BYTES = 4096
 _REPEATS = (0, 6, 3, 2, 2, 2)  # by the length of a word
 _WORD_BYTES = bytes(b if b > 127 or chr(b).isalpha() else 32 for b in range(256))
 # The shortest match is seven bytes: pieces of words are no evidence.
@@ -34,8 +33,8 @@ _WORD_BYTES = bytes(b if b > 127 or chr(b).isalpha() else 32 for b in range(256)
 # is, which hides small differences, and matches starting in its last eight bytes would not be found.
 _TAIL = b"\n" * 24
 _WINDOWS_A_CALL = 5000
-_PARAMETERS = dict(min_match=7, strategy=zstd.STRATEGY_FAST, window_log=18, hash_log=18, chain_log=17,
-                   search_log=5, write_content_size=0, write_dict_id=0)
+_PARAMETERS = dict(min_match=7, strategy=zstd.STRATEGY_FAST, chain_log=17, search_log=5,
+                   write_content_size=0, write_dict_id=0)
 
 
 @dataclass(frozen=True)
@@ -69,13 +68,7 @@ def _telling_words(toxic: list[bytes], ordinary: list[bytes]) -> bytes:
             ratio = 2 * (k * math.log(k / (na * share)) + rest)
             if ratio > least:
                 found.append((ratio, word))
-    kept, size = [], 0
-    for _, word in sorted(found, reverse=True):
-        if size + len(word) + 1 > CONTRAST_BYTES:
-            break
-        kept.append(word)
-        size += len(word) + 1
-    return b" ".join(reversed(kept))
+    return b" ".join(word for _, word in sorted(found))
 
 
 def _prose(texts: list[bytes], size: int) -> bytes:
@@ -86,7 +79,8 @@ def _prose(texts: list[bytes], size: int) -> bytes:
 
 @lru_cache(maxsize=4)
 def _compressors(toxic: bytes, ordinary: bytes) -> tuple:
-    parameters = zstd.ZstdCompressionParameters(**_PARAMETERS)
+    reach = max(18, (2 * max(len(toxic), len(ordinary))).bit_length())  # matches must find the whole dictionary
+    parameters = zstd.ZstdCompressionParameters(window_log=reach, hash_log=reach, **_PARAMETERS)
     out = []
     for content in (toxic, ordinary):
         d = zstd.ZstdCompressionDict(content, dict_type=zstd.DICT_TYPE_RAWCONTENT)

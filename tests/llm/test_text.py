@@ -15,7 +15,7 @@ from mandiflow.llm.extraction import extract_main_text, main_path, main_text, te
 from mandiflow.llm.quality import fit_quality, score_quality
 from mandiflow.llm.sharding import hilbert_index, hilbert_shards
 from mandiflow.llm.simhash import fingerprint, near_duplicates
-from mandiflow.llm.toxicity import fit_toxicity, score_toxicity
+from mandiflow.llm.toxicity import _telling_words, fit_toxicity, plain_words, score_toxicity, window_gains
 from mandiflow.llm.urls import judge_urls
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -81,6 +81,16 @@ def test_short_insults_are_evidence(spark):
     assert np.mean([(r.toxicity > 0.5) == (r.doc_id % 3 == 0) for r in found]) > 0.95
 
 
+def test_all_telling_words_are_found():
+    words = [b"%06d" % i for i in range(60_000)]
+    telling = _telling_words([b" ".join(words)] * 30, [b"other words"] * 30)
+    assert sorted(telling.split()) == words
+    draw = random.Random(7)
+    insults = _words(draw, 60_000).encode()
+    gains = window_gains([insults[:400].decode()], plain_words(insults.decode()), b" " * len(insults))
+    assert next(gains).mean() > 10
+
+
 @pytest.mark.parametrize("known", ["false", "toxic = 1", "quality = 0"])
 def test_stages_keep_all_documents_when_labels_teach_nothing(spark, labelled, tmp_path, known):
     docs, labels, _ = labelled
