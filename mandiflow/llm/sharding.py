@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from mandiflow.session import materialize
+
 _RUNS = 4096  # parts the whole order is numbered in
 
 
@@ -49,13 +51,37 @@ def hilbert_index(cell: Column, dimensions: int, bits: int) -> Column:
                 lambda t, s: t * 2 + F.when(F.get(x, s[1]).bitwiseAND(s[0]) != 0, 1).otherwise(0))
 
 
-def _number(docs: DataFrame, column: str) -> Column:
-    """The column as a number in its own order; strings by their first six bytes, null below everything."""
-    if docs.schema[column].dataType.typeName() == "string":
-        value = F.conv(F.rpad(F.hex(F.substring(F.encode(column, "UTF-8"), 1, 6)), 12, "0"), 16, 10).cast("double")
-    else:
-        value = F.col(column).cast("double")
-    return F.coalesce(value, F.lit(float("-inf")))
+def _number_bounds(docs: DataFrame, columns: list[str], cuts: int) -> dict[str, list]:
+    """Quantiles of number columns, null below everything."""
+    if not columns:
+        return {}
+    shares = [k / cuts for k in range(1, cuts)]
+    found = docs.agg(*(F.percentile_approx(_number(c), shares, 10_000).alias(f"c{k}") for k, c in enumerate(columns))).first()
+    return {c: sorted(set(found[k] or [])) for k, c in enumerate(columns)}
+
+
+def _number(column: str) -> Column:
+    return F.coalesce(F.col(column).cast("double"), F.lit(float("-inf")))
+
+
+def _string_bounds(docs: DataFrame, column: str, cuts: int) -> list[str | None]:
+    """Quantiles of a string column by the ranks of its whole values, null first.
+
+    The distinct values are sorted in ranges, so that no task has to hold them all.
+    """
+    value = F.col(column).alias("value")
+    counts = docs.groupBy(value).agg(F.count("*").alias("rows")).repartitionByRange(F.col("value").asc_nulls_first())
+    # Written once: the ranges are drawn from a sample and must not change between the two reads.
+    counts = materialize(docs.sparkSession, counts.withColumn("range", F.spark_partition_id()), "values")
+    ranges = counts.groupBy("range").agg(F.sum("rows").alias("all"))
+    ranges = ranges.select("range", (F.sum("all").over(Window.orderBy("range")) - F.col("all")).alias("before"),
+                           F.sum("all").over(Window.partitionBy()).alias("all"))
+    upto = F.col("before") + F.sum("rows").over(Window.partitionBy("range").orderBy(F.col("value").asc_nulls_first()))
+    ranked = counts.join(F.broadcast(ranges), "range").select("value", "rows", "all", upto.alias("upto"))
+    # A value is a bound if a multiple of 1 / cuts of all rows lies within its own rows.
+    reached = lambda rows: F.floor(rows * cuts / F.col("all"))
+    bounds = ranked.where((reached(F.col("upto")) > reached(F.col("upto") - F.col("rows"))) & (F.col("upto") < F.col("all")))
+    return [r.value for r in bounds.select("value").collect()]
 
 
 def hilbert_shards(docs: DataFrame, dimensions: list[str], shards: int, bits: int = 5, id: str = "doc_id") -> DataFrame:
@@ -71,10 +97,12 @@ def hilbert_shards(docs: DataFrame, dimensions: list[str], shards: int, bits: in
     numbered in parts of about a 4096th of all rows.
     """
     cuts = 1 << bits
-    values = [_number(docs, c) for c in dimensions]
-    shares = [k / cuts for k in range(1, cuts)]
-    bounds = docs.agg(*(F.percentile_approx(v, shares, 10_000).alias(f"c{k}") for k, v in enumerate(values))).first()
-    quantised = [sum(((v > b).cast("int") for b in sorted(set(bounds[k] or []))), F.lit(0)) for k, v in enumerate(values)]
+    strings = [c for c in dimensions if docs.schema[c].dataType.typeName() == "string"]
+    bounds = _number_bounds(docs, [c for c in dimensions if c not in strings], cuts)
+    above = {c: [_number(c) > b for b in found] for c, found in bounds.items()}
+    for c in strings:
+        above[c] = [F.col(c).isNotNull() if b is None else F.coalesce(F.col(c) > b, F.lit(False)) for b in _string_bounds(docs, c, cuts)]
+    quantised = [sum((a.cast("int") for a in above[c]), F.lit(0)) for c in dimensions]
     placed = docs.select(F.struct("*").alias("row"), F.col(id).alias("id"), F.array(*quantised).alias("cell"))
     cells = placed.groupBy("cell").agg(F.count("*").alias("rows"))
     curve = Window.orderBy("index")

@@ -199,6 +199,13 @@ def test_hilbert_shards_are_even_and_narrow(spark):
     assert hilbert_shards(docs.limit(0), ["size"], 7).count() == 0
 
 
+def test_hilbert_shards_tell_strings_with_a_common_start(spark):
+    docs = spark.range(4000).select(F.col("id").alias("doc_id"), F.format_string("https://host-%02d.example/", F.col("id") * 37 % 40).alias("source"),
+                                    (F.col("id") * 61 % 997).alias("size"))
+    found = hilbert_shards(docs, ["source", "size"], 16).groupBy("shard").agg(F.countDistinct("source").alias("n")).collect()
+    assert len(found) == 16 and np.mean([r.n for r in found]) < 20
+
+
 def test_url_rules_equal_trying_all(spark):
     rules = [("com", "/", "allow"), ("b.com", "/en/", "block"), ("a.b.com", "/en/", "allow"), ("net", "/x", "block"), ("a.b.com", "", "block")]
     draw = random.Random(2)
