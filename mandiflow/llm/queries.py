@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mandiflow.llm.bpe import decode_ids, encode_texts
+from mandiflow.llm.collocations import mine_collocations
 from mandiflow.llm.extraction import extract_main_text
 from mandiflow.llm.neighbours import nearest_neighbours
 from mandiflow.llm.packing import pack_documents
@@ -17,6 +18,7 @@ from mandiflow.llm.simhash import near_duplicates
 from mandiflow.llm.topk import top_inner_products
 from mandiflow.llm.toxicity import fit_toxicity, score_toxicity
 from mandiflow.llm.urls import judge_urls
+from mandiflow.llm.whitening import finite, fit_whitening, identity_error, usable, whiten
 
 URL_RULES = [("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow"),
              ("net", "/es/", "block"), ("net", "/fr/", "block")]
@@ -112,3 +114,29 @@ def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every fiftieth embedding the five nearest others by cosine."""
     vectors = _table(spark, data_dir, "embeddings")
     return nearest_neighbours(vectors, vectors.where("vec_id % 50 = 0"), k=5)
+
+
+def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 strongest phrases of two to four words in each language."""
+    return mine_collocations(_table(spark, data_dir, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first eight whitened components of every embedding, in steps of 1/1024.
+
+    ``deviation`` is the row's squared distance from the mean times the square of
+    the row count, in whole numbers; null where that passes 64 bits.
+    """
+    steps = F.transform("embedding", lambda c: (F.floor(c.cast("double") * 1024) + 100000).cast("long"))
+    rows = usable(_table(spark, data_dir, "embeddings").where(finite("embedding")).select("vec_id", steps.alias("x")), "x")
+    model = fit_whitening(rows, "x", k=8)
+    n = rows.count()
+    sums = rows.select(F.posexplode("x")).groupBy("pos").agg(F.sum("col").alias("s")).orderBy("pos").collect()
+    square = lambda x, s: (x * n - s).cast("decimal(19,0)") * (x * n - s).cast("decimal(19,0)")
+    squares = F.zip_with("x", F.array(*[F.lit(r.s) for r in sums]), square)
+    deviation = F.aggregate(squares, F.lit(0).cast("decimal(38,0)"), lambda a, b: (a + b).cast("decimal(38,0)"))
+    found = whiten(rows.withColumn("deviation", deviation.try_cast("long")), "x", model)
+    found = found.select("vec_id", "deviation", F.posexplode("whitened").alias("_at", "whitened"))
+    explained = F.array(*[F.lit(e) for e in model.explained()]) if len(model.values) else F.array(F.lit(0.0))
+    return found.select("vec_id", (F.col("_at") + 1).alias("component"), F.lit(n).cast("long").alias("n"), "deviation", "whitened",
+                        explained[F.col("_at")].alias("explained"), F.lit(identity_error(rows, "x", model)).alias("identity_error"))
