@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
@@ -39,7 +40,10 @@ class _Numbers(dict):
 
 
 def _windows(tokens: list[np.ndarray], names: pa.Array, lang: str, min_count: int) -> pa.RecordBatch:
-    """Count the padded windows of one language; ``names`` are the words by number."""
+    """Count the padded windows of one language; ``names`` are the words by number.
+
+    A window is one text: language and four words with blanks between them.
+    """
     a = np.concatenate([*tokens, np.zeros(3, np.int64)])
     w1, w2, w3, w4 = a[:-3], a[1:-2], a[2:-1], a[3:]
     w3 = w3 * (w2 > 0)
@@ -50,22 +54,22 @@ def _windows(tokens: list[np.ndarray], names: pa.Array, lang: str, min_count: in
     codes, n = np.unique(head * len(tails) + tail, return_counts=True)
     head_count = np.bincount(head, minlength=len(heads))
     head, tail = codes // max(1, len(tails)), codes % max(1, len(tails))
-    # A pair that is frequent here is frequent everywhere. Its windows need no check, only its sum goes there.
-    known = (head_count[head] >= min_count) | (heads[head] % size == 0)
+    # A pair that is frequent here is so everywhere: its windows need no check (negative), only its sum joins one.
+    n = np.where((head_count[head] >= min_count) | (heads[head] % size == 0), -n, n)
     sums = np.flatnonzero((head_count >= min_count) & (heads % size > 0))
-    head, tail = np.concatenate([head, sums]), np.concatenate([tail, np.full(len(sums), -1)])
-    pair = lambda p: pc.binary_join_element_wise(names.take(pa.array(p // size)), names.take(pa.array(p % size)), " ")
-    left = pair(heads).take(pa.array(head))
-    right = pair(tails).take(pa.array(tail, mask=tail < 0))
+    join = lambda *columns: pc.binary_join_element_wise(*columns, " ")
+    pair = lambda p: join(names.take(pa.array(p // size)), names.take(pa.array(p % size)))
+    left = join(pa.scalar(quote(lang, safe="")), pair(heads))
+    windows = join(left.take(pa.array(head)), pair(tails).take(pa.array(tail)))
     return pa.RecordBatch.from_arrays(
-        [pa.array([lang] * len(head), pa.string()), left, right, pa.array(np.concatenate([n, head_count[sums]])),
-         pa.array(np.concatenate([known, np.zeros(len(sums), bool)]))], ["lang", "head", "tail", "n", "known"])
+        [pa.concat_arrays([windows, left.take(pa.array(sums))]), pa.array(np.concatenate([n, head_count[sums]]))], ["window", "n"])
 
 
 def _count_windows(docs: DataFrame, short: dict[bytes, str], min_count: int, batch_words: int) -> DataFrame:
-    """Counted windows of all texts: ``head`` and ``tail`` hold two words each.
+    """Counted windows of all texts.
 
-    Rows without ``tail`` give the count of a pair whose windows are ``known`` to be frequent.
+    A negative count belongs to a pair that is known to be frequent; the whole
+    count of that pair follows in a row of its own, without the last two words.
     """
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         numbers, held, size = _Numbers({b".": 0}), {}, 0
@@ -85,7 +89,7 @@ def _count_windows(docs: DataFrame, short: dict[bytes, str], min_count: int, bat
                     numbers, held, size = _Numbers({b".": 0}), {}, 0
         yield from flush()
 
-    return docs.mapInArrow(counted, "lang string, head string, tail string, n long, known boolean")
+    return docs.mapInArrow(counted, "window string, n long")
 
 
 def _common_words(docs: DataFrame, sample_docs: int, size: int) -> list[bytes]:
@@ -120,16 +124,17 @@ def phrase_counts(docs: DataFrame, lang: str = "lang", text: str = "text", min_c
     letters = [c for c in map(chr, range(0x21, 0xD800)) if not c.isspace()][:len(common)]
     windows = _count_windows(docs, dict(zip(common, letters)), min_count, batch_words)
 
-    # Windows that start with a rare pair count for their first word only. Windows of known pairs are spread.
-    spread = F.when(F.col("known"), F.xxhash64("tail")).otherwise(0)
-    pair = Window.partitionBy("lang", "head", "spread")
-    windows = windows.withColumn("spread", spread).withColumn("pair_count", F.sum("n").over(pair)).where("tail is not null")
-    head, tail = F.split("head", " "), F.split("tail", " ")
-    frequent = F.col("known") | (F.col("pair_count") >= min_count)
-    keep = lambda word: F.when(frequent, word).otherwise("")
-    windows = windows.select("lang", head[0].alias("w1"), keep(head[1]).alias("w2"), keep(tail[0]).alias("w3"), keep(tail[1]).alias("w4"), "n")
-    windows = materialize(docs.sparkSession, windows.groupBy("lang", *WORDS).agg(F.sum("n").alias("n")), "windows")
-
+    # Windows that start with a rare pair count for their first word only. Those of known pairs are spread.
+    pair = F.when(F.col("n") < 0, F.col("window")).otherwise(F.substring_index("window", " ", 3))
+    windows = windows.repartition(pair).withColumn("pair", pair)
+    windows = windows.withColumn("pair_count", F.sum("n").over(Window.partitionBy("pair"))).where("n < 0 or window <> pair")
+    first = F.concat(F.substring_index("window", " ", 2), F.lit("   "))
+    frequent = (F.col("n") < 0) | (F.col("pair_count") >= min_count)
+    windows = windows.groupBy(F.when(frequent, F.col("window")).otherwise(first).alias("window")).agg(F.sum(F.abs("n")).alias("n"))
+    windows = materialize(docs.sparkSession, windows, "windows")
+
+    word = F.split("window", " ")
+    windows = windows.select(F.url_decode(word[0]).alias("lang"), *[word[i].alias(w) for i, w in enumerate(WORDS, 1)], "n")
     sums = windows.rollup("lang", *WORDS).agg(F.sum("n").alias("f"), F.grouping_id().alias("_level"))
     # Padding is an empty word; a word that was summed away is null.
     sums = sums.where("lang is not null and not array_contains(array_compact(array(w1, w2, w3, w4)), '')")

@@ -43,7 +43,7 @@ def test_collocations_equal_counting_every_phrase(spark, batch_words):
     draw = random.Random(2)
     words = ["New", "york", "city", "hall", "é", "x\x85y", "!", "\t", "a", "b"]
     texts = [" ".join(draw.choices(words, weights=[9, 9, 5, 5, 2, 2, 4, 1, 3, 1], k=draw.randint(0, 30))) for _ in range(300)]
-    rows = [(draw.choice(["en", "de", None]), t) for t in texts] + [("en", None), ("en", ""), ("fr", "rare words")]
+    rows = [(draw.choice(["en", "de +%", None]), t) for t in texts] + [("en", None), ("en", ""), ("fr", "rare words")]
     rows += [("en", "one two three four five")] * 12
     docs = spark.createDataFrame([(*r, 7) for r in rows], "lang string, text string, n int")
     found = mine_collocations(docs, min_count=8, top=25, batch_words=batch_words, common_words=6)
