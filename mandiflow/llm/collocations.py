@@ -10,7 +10,9 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
 from urllib.parse import quote
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -18,10 +20,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mandiflow.llm.samples import hashed_sample
 from mandiflow.session import materialize
 
 WORDS = ["w1", "w2", "w3", "w4"]
+CELLS = 1 << 24
 # A-Z become a-z, tabs spaces, and whatever ends a piece of text a full stop.
 _PLAIN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t,;:!?\n\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz " + b"." * 9)
 
@@ -39,12 +41,58 @@ class _Numbers(dict):
         return number
 
 
+@dataclass(frozen=True)
+class _Vocabulary:
+    """Names under which words travel: letters for common words, none for rare ones."""
+    letters: dict[bytes, str]
+    frequent: np.ndarray  # a bit for each value of a word's hash
+
+    def name(self, word: bytes) -> str | None:
+        if word in self.letters:
+            return self.letters[word]
+        cell = crc32(word) % CELLS
+        return "\t" + word.decode() if self.frequent[cell >> 3] >> (cell & 7) & 1 else None
+
+
+def _vocabulary(docs: DataFrame, min_count: int, common: int, batch_words: int) -> _Vocabulary:
+    """Count all words, whatever their language.
+
+    The hashes of the frequent ones fill a bitmap of fixed size.  A rare word that
+    shares a hash with a frequent one passes for frequent here, and is sorted out
+    later by its exact count.
+    """
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: Counter[bytes] = Counter()
+        rows = lambda: pa.RecordBatch.from_arrays([pa.array(list(seen), pa.binary()), pa.array(list(seen.values()), pa.int64())], ["word", "n"])
+        for batch in batches:
+            for text in batch.column(1):
+                seen.update(words_and_breaks(text.as_py()))
+                if len(seen) >= batch_words:
+                    yield rows()
+                    seen.clear()
+        yield rows()
+
+    words = docs.mapInArrow(counted, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    words = materialize(docs.sparkSession, words.where((F.col("n") >= min_count) & (F.col("word") != F.lit(b"."))), "vocabulary")
+    top = words.where("length(word) <= 40").orderBy(F.desc(F.col("n") * F.length("word")), "word").limit(common).collect()
+    letters = (c for c in map(chr, range(0x21, 0xD800)) if not c.isspace())
+    cell = F.crc32("word") % CELLS + 1
+    bits = words.groupBy(F.bitmap_bucket_number(cell).alias("at")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(cell)).alias("bits"))
+    frequent = np.zeros((CELLS >> 15, 1 << 12), np.uint8)
+    for at, part in bits.collect():
+        frequent[at - 1] = np.frombuffer(part, np.uint8)
+    return _Vocabulary({bytes(r.word): c for r, c in zip(top, letters)}, frequent.ravel())
+
+
 def _windows(tokens: list[np.ndarray], names: pa.Array, lang: str, min_count: int) -> pa.RecordBatch:
-    """Count the padded windows of one language; ``names`` are the words by number.
+    """Count the padded windows of one language; ``names`` are the words by number, null for rare ones.
 
-    A window is one text: language and four words with blanks between them.
+    A window is one text: language and four words with blanks between them.  A
+    rare word ends it like the end of a piece, and counts as a window without words.
     """
     a = np.concatenate([*tokens, np.zeros(3, np.int64)])
+    rare = np.asarray(names.is_null())[a]
+    a = np.where(rare, 0, a)
     w1, w2, w3, w4 = a[:-3], a[1:-2], a[2:-1], a[3:]
     w3 = w3 * (w2 > 0)
     w4 = w4 * (w3 > 0)
@@ -61,11 +109,12 @@ def _windows(tokens: list[np.ndarray], names: pa.Array, lang: str, min_count: in
     pair = lambda p: join(names.take(pa.array(p // size)), names.take(pa.array(p % size)))
     left = join(pa.scalar(quote(lang, safe="")), pair(heads))
     windows = join(left.take(pa.array(head)), pair(tails).take(pa.array(tail)))
-    return pa.RecordBatch.from_arrays(
-        [pa.concat_arrays([windows, left.take(pa.array(sums))]), pa.array(np.concatenate([n, head_count[sums]]))], ["window", "n"])
+    others = pa.array([quote(lang, safe="") + "    "])
+    return pa.RecordBatch.from_arrays([pa.concat_arrays([windows, left.take(pa.array(sums)), others]),
+                                       pa.array(np.concatenate([n, head_count[sums], [-rare.sum()]]))], ["window", "n"])
 
 
-def _count_windows(docs: DataFrame, short: dict[bytes, str], min_count: int, batch_words: int) -> DataFrame:
+def _count_windows(docs: DataFrame, vocabulary: _Vocabulary, min_count: int, batch_words: int) -> DataFrame:
     """Counted windows of all texts.
 
     A negative count belongs to a pair that is known to be frequent; the whole
@@ -75,7 +124,7 @@ def _count_windows(docs: DataFrame, short: dict[bytes, str], min_count: int, bat
         numbers, held, size = _Numbers({b".": 0}), {}, 0
 
         def flush() -> Iterator[pa.RecordBatch]:
-            names = pa.array([""] + [short.get(w) or "\t" + w.decode() for w in list(numbers)[1:]], pa.string())
+            names = pa.array([""] + [vocabulary.name(w) for w in list(numbers)[1:]], pa.string())
             for lang, tokens in held.items():
                 yield _windows(tokens, names, lang, min_count)
 
@@ -92,23 +141,8 @@ def _count_windows(docs: DataFrame, short: dict[bytes, str], min_count: int, bat
     return docs.mapInArrow(counted, "window string, n long")
 
 
-def _common_words(docs: DataFrame, sample_docs: int, size: int) -> list[bytes]:
-    """The words that take most room in a sample of the texts."""
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: Counter[bytes] = Counter()
-        for batch in batches:
-            for text in batch.column(1):
-                seen.update(words_and_breaks(text.as_py()))
-        seen.pop(b".", None)
-        yield pa.RecordBatch.from_arrays([pa.array(list(seen), pa.binary()), pa.array(list(seen.values()), pa.int64())], ["word", "n"])
-
-    sample = hashed_sample(docs, "text", sample_docs)
-    found = sample.mapInArrow(counted, "word binary, n long").where("length(word) <= 40").groupBy("word").agg(F.sum("n").alias("n"))
-    return [bytes(r.word) for r in found.orderBy(F.desc(F.col("n") * F.length("word")), "word").limit(size).collect()]
-
-
 def phrase_counts(docs: DataFrame, lang: str = "lang", text: str = "text", min_count: int = 30,
-                  common_words: int = 20_000, sample_docs: int = 2_000, batch_words: int = 1_000_000) -> DataFrame:
+                  common_words: int = 50_000, batch_words: int = 1_000_000) -> DataFrame:
     """Occurrences ``f`` of every phrase of one to four words that occurs ``min_count`` times or more in its language.
 
     Returns ``lang``, ``words`` (an array) and ``f``; the row without words holds
@@ -116,13 +150,12 @@ def phrase_counts(docs: DataFrame, lang: str = "lang", text: str = "text", min_c
     at ``. , ; : ! ?`` and line breaks; no phrase crosses a piece.  A null text
     has no words, a null language is ``und``, repeated rows count again.
 
-    Words that are common in a sample travel under one-letter names.  This only
+    The most common words travel under one-letter names, at most 55,000.  This only
     saves room: every other word is spelled out, and all counts are exact.
     """
     docs = docs.select(F.coalesce(F.col(lang).cast("string"), F.lit("und")).alias("lang"), F.col(text).cast("string").alias("text"))
-    common = _common_words(docs, sample_docs, common_words)
-    letters = [c for c in map(chr, range(0x21, 0xD800)) if not c.isspace()][:len(common)]
-    windows = _count_windows(docs, dict(zip(common, letters)), min_count, batch_words)
+    vocabulary = _vocabulary(docs, min_count, common_words, batch_words)
+    windows = _count_windows(docs, vocabulary, min_count, batch_words)
 
     # Windows that start with a rare pair count for their first word only. Those of known pairs are spread.
     pair = F.when(F.col("n") < 0, F.col("window")).otherwise(F.substring_index("window", " ", 3))
@@ -131,6 +164,11 @@ def phrase_counts(docs: DataFrame, lang: str = "lang", text: str = "text", min_c
     first = F.concat(F.substring_index("window", " ", 2), F.lit("   "))
     frequent = (F.col("n") < 0) | (F.col("pair_count") >= min_count)
     windows = windows.groupBy(F.when(frequent, F.col("window")).otherwise(first).alias("window")).agg(F.sum(F.abs("n")).alias("n"))
+    # The same for the first three words. Windows are distinct by now, so few start alike.
+    three = F.substring_index("window", " ", 4)
+    windows = windows.repartition(three).withColumn("three", three).withColumn("three_count", F.sum("n").over(Window.partitionBy("three")))
+    shorter = F.concat(F.substring_index("window", " ", 3), F.lit("  "))
+    windows = windows.groupBy(F.when(F.col("three_count") >= min_count, F.col("window")).otherwise(shorter).alias("window")).agg(F.sum("n").alias("n"))
     windows = materialize(docs.sparkSession, windows, "windows")
 
     word = F.split("window", " ")
@@ -139,7 +177,7 @@ def phrase_counts(docs: DataFrame, lang: str = "lang", text: str = "text", min_c
     # Padding is an empty word; a word that was summed away is null.
     sums = sums.where("lang is not null and not array_contains(array_compact(array(w1, w2, w3, w4)), '')")
     sums = sums.where((F.col("f") >= min_count) | (F.col("_level") == 15))
-    names = docs.sparkSession.createDataFrame([(c, w.decode()) for c, w in zip(letters, common)], "letter string, word string")
+    names = docs.sparkSession.createDataFrame([(c, w.decode()) for w, c in vocabulary.letters.items()], "letter string, word string")
     for w in WORDS:
         named = names.select(F.col("letter").alias(w), F.col("word").alias("_word"))
         sums = sums.join(F.broadcast(named), w, "left").withColumn(w, F.coalesce("_word", F.substring(w, 2, 1 << 30))).drop("_word")
