@@ -1,13 +1,12 @@
 """Feature matrices of the three model generations.
 
 Each returns ``(record_id, split, features array<double>, label)`` with the
-label ``ln(1 + modal_price)``.  Arrays keep NULLs so that a missing value is
-visible; :func:`to_vector` fills them for learners that cannot take NULLs.
+label ``ln(1 + modal_price)``.  Arrays keep NULLs; each learner has its own way
+with missing values.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,41 +25,38 @@ def _array(cols) -> Column:
     return F.array(*[F.col(c).cast("double") for c in cols])
 
 
-def _with_label(df: DataFrame, order) -> DataFrame:
-    """Matrix columns plus ``actual`` (the modal price) for scoring."""
-    return df.select("record_id", "split", _array(order).alias("features"),
-                     features.log_target("modal_price").alias("label"),
-                     F.col("modal_price").alias("actual"))
+def _matrix(encoded: DataFrame, order, keep) -> DataFrame:
+    """Matrix columns plus ``actual`` (the modal price) for scoring, and ``keep``."""
+    return encoded.select("record_id", "split", _array(order).alias("features"), features.log_target("modal_price").alias("label"),
+                          F.col("modal_price").alias("actual"), *keep)
 
 
-def features_v1(rows: DataFrame, target_maps: DataFrame) -> DataFrame:
+def _carried(order, keep) -> list[str]:
+    """Columns that pass through an encoder: those of the matrix that it does not make, and ``keep``."""
+    own = [c for c in order if c in ("commodity_code", *CALENDAR, *CYCLICAL)]
+    return list(dict.fromkeys(["record_id", "split", "modal_price", *own, *keep]))
+
+
+def features_v1(rows: DataFrame, target_maps: DataFrame, keep=()) -> DataFrame:
     """``rows``: featured rows with ``split``; target maps of the categoricals."""
-    te = encoding.apply_target_encoding(rows, target_maps, encoding.CATEGORICALS)
-    return _with_label(rows.join(te, "record_id"), V1_ORDER)
+    te = encoding.apply_target_encoding(rows, target_maps, encoding.CATEGORICALS, keep=_carried(V1_ORDER, keep))
+    return _matrix(te, V1_ORDER, keep)
 
 
-def features_v2(rows: DataFrame, target_maps: DataFrame) -> DataFrame:
+def features_v2(rows: DataFrame, target_maps: DataFrame, keep=()) -> DataFrame:
     if "month_sin" not in rows.columns:
         rows = features.cyclical_features(rows)
     if "commodity_market" not in rows.columns:
         rows = features.interaction_features(rows)
-    te = encoding.apply_target_encoding(rows, target_maps)
-    return _with_label(rows.join(te, "record_id"), V2_ORDER)
+    te = encoding.apply_target_encoding(rows, target_maps, keep=_carried(V2_ORDER, keep))
+    return _matrix(te, V2_ORDER, keep)
 
 
-def features_final(rows: DataFrame, frequency_maps: DataFrame) -> DataFrame:
+def features_final(rows: DataFrame, frequency_maps: DataFrame, keep=()) -> DataFrame:
     if "month_sin" not in rows.columns:
         rows = features.cyclical_features(rows)
-    fr = encoding.apply_frequency(rows, frequency_maps)
-    return _with_label(rows.join(fr, "record_id"), FINAL_ORDER)
-
-
-def to_vector(matrix: DataFrame, fill: float | None = -1.0) -> DataFrame:
-    """Add an MLlib ``vector`` column; NULL entries become ``fill``."""
-    arr = F.col("features")
-    if fill is not None:
-        arr = F.transform(arr, lambda x: F.coalesce(x, F.lit(float(fill))))
-    return matrix.withColumn("vector", array_to_vector(arr))
+    fr = encoding.apply_frequency(rows, frequency_maps, keep=_carried(FINAL_ORDER, keep))
+    return _matrix(fr, FINAL_ORDER, keep)
 
 
 def has_null_feature() -> Column:

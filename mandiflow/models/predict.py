@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from mandiflow.functions.json_fields import valid_api_date
 from mandiflow.functions.text import strip_ws
-from mandiflow.models.assemble import FINAL_ORDER, to_vector
+from mandiflow.models.assemble import FINAL_ORDER
 from mandiflow.models.bundle import Bundle
+from mandiflow.models.train import predict
 from mandiflow.operators import encoding
 from mandiflow.operators.common import sized_broadcast
-from mandiflow.operators.features import calendar_columns, cyclical_columns, price_from_log, season
+from mandiflow.operators.features import calendar_columns, cyclical_columns, season
 
 OK = "OK"
 INVALID_DATE = "INVALID_DATE"
@@ -23,13 +24,12 @@ def request_features(requests: DataFrame, bundle: Bundle) -> DataFrame:
     freq = bundle.tables["frequency_maps"]
     code_map = bundle.tables["code_map"]
     text_date = strip_ws("date")
-    base = requests.select("request_id", "state", "district", "market", "commodity", "variety", "grade",
-                           valid_api_date(text_date).alias("_date_ok"),
-                           F.try_to_date(text_date, "yyyy-M-d").alias("_d"))
-    base = base.withColumn("_d", F.when(F.col("_date_ok"), F.col("_d")))
-    codes = encoding.resolve_commodity_code(requests, code_map)
-    lenient = encoding.lenient_frequency(requests, freq)
-    rows = base.join(codes, "request_id").join(lenient, "request_id")
+    dated = requests.withColumns({"_date_ok": valid_api_date(text_date), "_d": F.try_to_date(text_date, "yyyy-M-d")})
+    dated = dated.withColumn("_d", F.when(F.col("_date_ok"), F.col("_d")))
+    carried = ("request_id", "_date_ok", "_d")
+    names = ("state", "district", "market", "commodity", "variety", "grade")
+    coded = encoding.resolve_commodity_code(dated, code_map, keep=(*carried, *names))
+    rows = encoding.lenient_frequency(coded, freq, names, keep=(*carried, "commodity_code", "resolved"))
     rows = rows.select("*", *calendar_columns("_d")).withColumn("season", season("month"))
     rows = rows.select("*", *cyclical_columns())
     season_map = freq.filter(F.col("feature") == "season").select(
@@ -50,6 +50,5 @@ def request_features(requests: DataFrame, bundle: Bundle) -> DataFrame:
 def predict_requests(requests: DataFrame, bundle: Bundle) -> DataFrame:
     """``(request_id, status, predicted_price)``; the price is NULL unless OK."""
     feats = request_features(requests, bundle)
-    scored = bundle.model.transform(to_vector(feats))
-    return scored.select("request_id", "status",
-                         F.when(F.col("status") == OK, price_from_log("prediction")).alias("predicted_price"))
+    scored = predict(bundle.model, feats, keep=("request_id", "status"))
+    return scored.select("request_id", "status", F.when(F.col("status") == OK, F.col("predicted")).alias("predicted_price"))

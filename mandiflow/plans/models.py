@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import time
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +11,6 @@ from mandiflow.functions.hashing import TWO_POW_32, seeded_hash
 from mandiflow.models import assemble, predict, train
 from mandiflow.models.bundle import TARGET_TRANSFORM, Bundle, bundle_exists
 from mandiflow.operators import evaluation, splits
-from mandiflow.operators.features import price_from_log
 from mandiflow.plans.stages import PriceStages
 from mandiflow.session import materialize, table_path
 from mandiflow.sources.tables import publish, read_table
@@ -60,58 +58,46 @@ def features_v2(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def features_final(spark: SparkSession, data_dir: str) -> DataFrame:
     st = PriceStages(spark, data_dir)
-    rows = st.featured.join(st.split_rows.select("record_id", "split"), "record_id")
-    return assemble.features_final(rows, st.frequency_maps).select(*MATRIX_COLUMNS)
+    return assemble.features_final(st.split_rows, st.frequency_maps).select(*MATRIX_COLUMNS)
 
 
 # -- single learners ----------------------------------------------------------
 
-def _ridge_predictions(m: Models, config: str = "v1", split: str = "validation"):
+def _predictions(m: Models, cfg: train.Settings, config: str):
+    """The model fitted on the training rows, its fit seconds and its validation predictions."""
     matrix = m.matrix(config)
-    start = time.time()
-    model = train.fit_ridge(matrix.filter(F.col("split") == "train"), alpha=10.0, width=len(assemble.V1_ORDER)
-                            if config == "v1" else len(assemble.V2_ORDER))
-    seconds = time.time() - start
-    rows = matrix.filter(F.col("split") == split)
-    preds = rows.select(F.lit(config).alias("config"), "record_id", "actual",
-                        price_from_log(model.predict_log()).alias("predicted"))
-    return model, seconds, preds
-
-
-def _tree_predictions(m: Models, cfg: train.TreeConfig, config: str, split: str = "validation"):
-    matrix = m.matrix(config)
-    model, seconds = train.fit_trees(matrix.filter(F.col("split") == "train"), cfg)
-    preds = train.predict_trees(model, matrix.filter(F.col("split") == split), keep=("record_id", "actual"))
-    return model, seconds, preds.select(F.lit(config).alias("config"), "record_id", "actual", "predicted")
+    model, seconds = train.fit(matrix.where("split = 'train'"), cfg)
+    scored = train.predict(model, matrix.where("split = 'validation'"), keep=("record_id", "actual"))
+    return model, seconds, scored.select(F.lit(config).alias("config"), "record_id", "actual", "predicted")
 
 
 def train_ridge_v1(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _ridge_predictions(Models(spark, data_dir))[2]
+    return _predictions(Models(spark, data_dir), train.RIDGE_V1, "v1")[2]
 
 
 def train_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     m = Models(spark, data_dir)
-    a = _tree_predictions(m, train.FOREST_V1, "v1")[2]
-    b = _tree_predictions(m, train.FOREST_V2, "v2")[2]
+    a = _predictions(m, train.FOREST_V1, "v1")[2]
+    b = _predictions(m, train.FOREST_V2, "v2")[2]
     return materialize(spark, a.unionByName(b), "forest_predictions")
 
 
 def train_randomized_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     m = Models(spark, data_dir)
-    return materialize(spark, _tree_predictions(m, train.RANDOMIZED_V2, "v2")[2], "randomized_predictions")
+    return materialize(spark, _predictions(m, train.RANDOMIZED_V2, "v2")[2], "randomized_predictions")
 
 
 def train_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     m = Models(spark, data_dir)
-    a = _tree_predictions(m, train.BOOSTED_V1, "v1")[2]
-    b = _tree_predictions(m, train.BOOSTED_V2, "v2")[2]
+    a = _predictions(m, train.BOOSTED_V1, "v1")[2]
+    b = _predictions(m, train.BOOSTED_V2, "v2")[2]
     return materialize(spark, a.unionByName(b), "boosted_predictions")
 
 
 # -- comparisons --------------------------------------------------------------
 
 CANDIDATES = {
-    "v1": (("Ridge Regression", None), ("Random Forest", train.FOREST_V1),
+    "v1": (("Ridge Regression", train.RIDGE_V1), ("Random Forest", train.FOREST_V1),
            ("HistGradientBoosting", train.BOOSTED_V1)),
     "v2": (("Random Forest V2", train.FOREST_V2),
            ("Extra Trees V2", train.RANDOMIZED_V2),
@@ -119,10 +105,6 @@ CANDIDATES = {
 }
 
 
-# Candidates whose learner stands in for one MLlib lacks, as labelled in reports.
-SUBSTITUTES = {"Extra Trees V2": "substitute: unbagged random forest, a third of the features per split"}
-
-
 def _metrics_row(preds: DataFrame) -> dict:
     scored = evaluation.scored(preds.withColumn("split", F.lit("validation")))
     row = scored.agg(*evaluation.metric_aggs()).select("mae", "rmse", evaluation.r2_from().alias("r2")).first()
@@ -139,13 +121,10 @@ def compare_models(spark: SparkSession, data_dir: str, generation: str) -> DataF
     m = Models(spark, data_dir)
     rows, fitted = [], []
     for position, (name, cfg) in enumerate(CANDIDATES[generation], start=1):
-        if cfg is None:
-            model, seconds, preds = _ridge_predictions(m, generation)
-        else:
-            model, seconds, preds = _tree_predictions(m, cfg, generation)
+        model, seconds, preds = _predictions(m, cfg, generation)
         met = _metrics_row(preds)
         rows.append((generation, position, name, met["mae"], met["rmse"], met["r2"], float(seconds)))
-        fitted.append((name, cfg, model))
+        fitted.append((name, model))
     schema = ("generation string, position int, model string, mae double, rmse double, r2 double, "
               "training_time double")
     comparison = spark.createDataFrame(rows, schema)
@@ -155,10 +134,10 @@ def compare_models(spark: SparkSession, data_dir: str, generation: str) -> DataF
     out = publish(spark, comparison, data_dir, f"model_comparison_{generation}", columns=COMPARISON_COLUMNS)
     best_name = best.first()
     if best_name is not None:
-        name, cfg, model = next(f for f in fitted if f[0] == best_name["model"])
+        name, model = next(f for f in fitted if f[0] == best_name["model"])
         order = assemble.V1_ORDER if generation == "v1" else assemble.V2_ORDER
         meta = {"model_name": name, "generation": generation, "feature_order": list(order),
-                "learner": SUBSTITUTES.get(name, type(model).__name__),
+                "learner": type(model).__name__,
                 "target_transform": TARGET_TRANSFORM,
                 "split_years": {"train_end": 2024, "validation": 2025, "test_from": 2026},
                 "validation_metrics": {k: best_name[k] for k in ("mae", "rmse", "r2")}}
@@ -166,10 +145,7 @@ def compare_models(spark: SparkSession, data_dir: str, generation: str) -> DataF
             spark, table_path(spark, data_dir, f"best_model_{generation}"))
         if generation == "v1":
             test = m.matrix(generation).filter(F.col("split") == "test")
-            if cfg is None:
-                scored = test.select("record_id", "actual", price_from_log(model.predict_log()).alias("predicted"))
-            else:
-                scored = train.predict_trees(model, test, keep=("record_id", "actual"))
+            scored = train.predict(model, test, keep=("record_id", "actual"))
             publish(spark, scored, data_dir, f"best_model_{generation}_test_scores")
     return out.orderBy("position")
 
@@ -192,16 +168,8 @@ def train_and_compare_v2(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def select_best_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Winner of each generation's comparison table (computed if not yet written)."""
-    tables = []
-    for gen in ("v1", "v2"):
-        path = table_path(spark, data_dir, f"model_comparison_{gen}")
-        try:
-            t = spark.read.parquet(path)
-            t.first()
-        except Exception:
-            t = compare_models(spark, data_dir, gen)
-        tables.append(t)
+    """Compare the candidates of both generations and name the winner of each."""
+    tables = [compare_models(spark, data_dir, generation) for generation in CANDIDATES]
     return splits_best(tables[0].unionByName(tables[1])).select("generation", "model", "mae")
 
 
@@ -219,16 +187,16 @@ def train_final_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
     st, matrix = _final_training(spark, data_dir)
     trainable = matrix.filter(F.col("split") == "train").withColumn(
         "is_holdout", seeded_hash("record_id", HOLDOUT_SEED) < F.lit(int(HOLDOUT_FRACTION * TWO_POW_32)))
-    model, seconds = train.fit_trees(trainable, train.BOOSTED_FINAL, validation_col="is_holdout")
-    scored = train.predict_trees(model, matrix.filter(F.col("split").isin("validation", "test")),
-                                 keep=("record_id", "split", "actual"))
+    model, seconds = train.fit(trainable, train.BOOSTED_FINAL)
+    scored = train.predict(model, matrix.filter(F.col("split").isin("validation", "test")),
+                           keep=("record_id", "split", "actual"))
     results = materialize(spark, evaluation.final_results(scored), "final_results")
     sizes = {r["split"]: r["count"] for r in matrix.groupBy("split").count().collect()}
-    meta = {"model_name": "GBTRegressor (serving)", "feature_order": list(assemble.FINAL_ORDER),
+    meta = {"model_name": "HistGradientBoosting (serving)", "feature_order": list(assemble.FINAL_ORDER),
             "target_transform": TARGET_TRANSFORM,
             "split_years": {"train_end": 2024, "validation": 2025, "test": 2026},
             "sample_sizes": sizes, "metrics": {r["metric"]: r["value"] for r in results.collect()},
-            "fit_seconds": seconds, "trees": model.getNumTrees}
+            "fit_seconds": seconds, "trees": len(model.trees)}
     Bundle(model, meta, {"frequency_maps": st.frequency_maps, "code_map": st.code_map}).save(
         spark, table_path(spark, data_dir, "final_model_bundle"))
     return publish(spark, results, data_dir, "final_model_results_trained")
@@ -246,13 +214,10 @@ def score_price_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every validation and test record with the serving model; written."""
     bundle = final_bundle(spark, data_dir)
     st = PriceStages(spark, data_dir)
-    rows = st.featured.join(st.split_rows.filter(F.col("split").isin("validation", "test"))
-                            .select("record_id", "split"), "record_id")
-    matrix = assemble.features_final(rows, bundle.tables["frequency_maps"])
-    scored = train.predict_trees(bundle.model, matrix, keep=("record_id",))
-    out = rows.join(scored, "record_id").select(
-        "record_id", "state", "district", "market", "commodity", "variety", "grade", "arrival_date", "split",
-        F.col("modal_price").alias("actual"), "predicted")
+    rows = st.split_rows.filter(F.col("split").isin("validation", "test"))
+    names = ("state", "district", "market", "commodity", "variety", "grade", "arrival_date")
+    matrix = assemble.features_final(rows, bundle.tables["frequency_maps"], keep=names)
+    out = train.predict(bundle.model, matrix, keep=("record_id", *names, "split", "actual"))
     out = out.withColumn("abs_error", F.abs(F.col("actual") - F.col("predicted")))
     return publish(spark, out, data_dir, "scored_prices")
 
