@@ -2,8 +2,8 @@
 
 Every function takes a table with ``actual`` and ``predicted`` columns (and
 ``split`` / ``commodity`` where grouped).  Rows without a prediction are not
-scored.  All metrics are plain aggregates, computed in one grouped pass with
-conditional aggregates, so they scale with partial aggregation.
+scored.  Means are plain aggregates, computed in one grouped pass with conditional
+aggregates; medians come from ``exact_percentiles``.
 
 R-squared is ``1 - SSE/SST`` with ``SST = n * var_pop(actual)``; it may be
 negative and is NULL for fewer than two rows or constant actuals.  (Spark's
@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mandiflow.operators.common import attach_totals
+from mandiflow.operators.percentiles import exact_percentiles
 from mandiflow.operators.splits import smallest_by_hash
 
 NORMAL_PRICE_CAP = 100000.0
@@ -75,16 +76,23 @@ def regression_metrics(df: DataFrame) -> DataFrame:
 def error_summary(df: DataFrame) -> DataFrame:
     s = scored(df)
     pct = F.when(F.col("actual") != 0, F.col("abs_error") / F.col("actual") * 100)
-    return s.groupBy("split").agg(
+    means = s.groupBy("split").agg(
         F.avg("abs_error").alias("mean_abs_error"),
-        F.percentile("abs_error", 0.5).alias("median_abs_error"),
         F.max("abs_error").alias("max_abs_error"),
         F.avg(pct).alias("mean_pct_error"))
+    return _with_median(means, s).select("split", "mean_abs_error", "median_abs_error", "max_abs_error", "mean_pct_error")
+
+
+def _with_median(per_split: DataFrame, rows: DataFrame) -> DataFrame:
+    """Add the exact ``median_abs_error`` of each split; a null split is one of its own."""
+    medians = exact_percentiles(rows, "abs_error", [0.5], "split").select(
+        F.col("split").alias("_split"), F.col("percentiles")[0].alias("median_abs_error"))
+    return per_split.join(medians, F.col("split").eqNullSafe(F.col("_split")), "left").drop("_split")
 
 
 def normal_price_metrics(df: DataFrame, cap: float = NORMAL_PRICE_CAP) -> DataFrame:
     s = scored(df).filter(F.col("actual") <= cap)
-    per = s.groupBy("split").agg(*metric_aggs(), F.percentile("abs_error", 0.5).alias("median_abs_error"))
+    per = _with_median(s.groupBy("split").agg(*metric_aggs()), s)
     return _finish(per, ["split"], ["median_abs_error"])
 
 
@@ -177,8 +185,9 @@ def robust_summary(df: DataFrame, split: str = "test", cap: float = NORMAL_PRICE
     s = scored(df).filter(F.col("split") == split)
     normal = F.col("actual") <= cap
     agg = s.agg(*metric_aggs(), *metric_aggs(normal, "nm_"),
-                F.percentile(F.when(normal, F.col("abs_error")), 0.5).alias("median_normal"),
                 *[F.count_if(normal & (F.col("abs_error") <= lim)).alias(f"w{lim}") for lim in limits])
+    median = exact_percentiles(s, F.when(normal, F.col("abs_error")), [0.5])
+    agg = attach_totals(agg, median.select(F.col("percentiles")[0].alias("median_normal")))
     agg = agg.select("*", r2_from().alias("r2"), r2_from("nm_").alias("nm_r2"),
                      *[F.when(F.col("nm_n") > 0, 100.0 * F.col(f"w{lim}") / F.col("nm_n")).alias(f"p{lim}")
                        for lim in limits])

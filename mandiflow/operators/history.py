@@ -85,13 +85,12 @@ def market_commodity_history(monthly: DataFrame) -> DataFrame:
         F.avg("avg_price").over(w.rowsBetween(-3, -1)).alias("prev_3_avg"))
 
 
-def historical_features(featured: DataFrame, monthly: DataFrame | None = None) -> DataFrame:
+def historical_features(featured: DataFrame, monthly: DataFrame) -> DataFrame:
     """The six history features on every (state, market, code, year, month).
 
-    The spine is the distinct keys of the featured rows.  Each grain joins on
+    ``monthly`` holds the :func:`monthly_averages`; it is read four times, so write it first.  The spine is the distinct keys of the featured rows.  Each grain joins on
     its own keys, so a NULL key gives a NULL feature.
     """
-    monthly = monthly if monthly is not None else monthly_averages(featured)
     prev = previous_month(monthly).select(*SERIES_KEYS, "month_index", "prev_month_avg")
     mc = market_commodity_history(monthly)
     spine = (featured.select("state", "market", "commodity_code", "year", "month").distinct()
@@ -115,8 +114,7 @@ def historical_features(featured: DataFrame, monthly: DataFrame | None = None) -
     return out.select(
         "state", "market", "commodity_code", "year", "month", "month_index",
         "prev_month_market_commodity", "prev_month_state_commodity", "prev_month_commodity",
-        "prev_month_market", "prev_year_market_commodity", "prev_3_avg_market_commodity"
-    ).orderBy("year", "month", "state", "market", "commodity_code")
+        "prev_month_market", "prev_year_market_commodity", "prev_3_avg_market_commodity")
 
 
 def commodity_monthly_trend(prices: DataFrame) -> DataFrame:

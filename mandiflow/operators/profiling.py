@@ -1,10 +1,9 @@
 """Profiles of raw and clean price records.
 
-Exact percentiles use Spark's ``percentile`` aggregate, which interpolates
-linearly between the two nearest ranks (fraction p of n-1 positions).  It
-keeps one counter per distinct value in each group, which suits prices that
-repeat heavily; the ``approx_*`` variants bound the memory for continuous
-data with ``percentile_approx`` and HyperLogLog++ instead.
+Percentiles interpolate linearly between the two nearest ranks (fraction p of
+n-1 positions).  Those over all rows come from ``exact_percentiles``; those per
+commodity from Spark's ``percentile``, which keeps one counter per distinct price of a
+commodity.  The ``approx_*`` variants are faster and not exact.
 """
 
 from __future__ import annotations
@@ -14,9 +13,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from mandiflow.operators.common import attach_totals
-
 from mandiflow.operators.cleaning import PRICE_COLUMNS
+from mandiflow.operators.common import attach_totals
+from mandiflow.operators.percentiles import exact_percentiles
 from mandiflow.sources.raw_prices import RAW_COLUMNS
 
 # Percentiles (in percent) of the modal price distribution report.
@@ -60,25 +59,23 @@ def records_by_year(clean: DataFrame) -> DataFrame:
 def describe_prices(clean: DataFrame, columns: Sequence[str] = PRICE_COLUMNS) -> DataFrame:
     """Count, mean, sample std, min, quartiles and max per price column."""
     long = clean.unpivot([], list(columns), "column_name", "value")
-    quartiles = F.percentile("value", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
+    quartiles = exact_percentiles(long, "value", (0.25, 0.5, 0.75), "column_name")
     return (long.groupBy("column_name").agg(
         F.count("value").alias("count"), F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("std"), F.min("value").alias("min"),
-        quartiles.alias("q"), F.max("value").alias("max"))
+        F.stddev_samp("value").alias("std"), F.min("value").alias("min"), F.max("value").alias("max"))
+        .join(quartiles, "column_name", "left")
         .select("column_name", "count", "mean", "std", "min",
-                F.col("q")[0].alias("p25"), F.col("q")[1].alias("p50"),
-                F.col("q")[2].alias("p75"), "max"))
+                *[F.col("percentiles")[i].alias(q) for i, q in enumerate(("p25", "p50", "p75"))], "max"))
 
 
 def price_distribution(clean: DataFrame, column: str = "modal_price",
                        percentiles: Sequence[float] = DISTRIBUTION_PERCENTILES) -> DataFrame:
     """Exact percentiles of one price column over all rows."""
-    fracs = F.array(*[F.lit(p / 100.0) for p in percentiles])
-    values = clean.agg(F.percentile(column, fracs).alias("v"))
+    values = exact_percentiles(clean, column, [p / 100.0 for p in percentiles])
     pct = F.array(*[F.lit(float(p)) for p in percentiles])
-    return (values.select(F.arrays_zip(pct.alias("percentile"), F.col("v").alias(column)).alias("z"))
-            .select(F.explode("z").alias("z"))
-            .select(F.col("z.percentile").alias("percentile"), F.col(f"z.{column}").alias(column)))
+    known = F.coalesce("percentiles", F.array_repeat(F.lit(None).cast("double"), len(percentiles)))
+    return (values.select(F.explode(F.arrays_zip(pct.alias("percentile"), known.alias(column))).alias("z"))
+            .select("z.percentile", f"z.{column}"))
 
 
 def commodity_price_stats(clean: DataFrame) -> DataFrame:

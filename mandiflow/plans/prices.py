@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from mandiflow.operators import cleaning, encoding, features, history, outliers, profiling, splits
 from mandiflow.plans.stages import PriceStages
+from mandiflow.session import materialize
 from mandiflow.sources import raw_prices
 from mandiflow.sources.tables import publish, read_table
 
@@ -74,7 +75,7 @@ def records_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def describe_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profiling.describe_prices(PriceStages(spark, data_dir).clean_lazy)
+    return profiling.describe_prices(PriceStages(spark, data_dir).clean)
 
 
 def modal_price_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -190,7 +191,8 @@ def trailing_three_month_average(spark: SparkSession, data_dir: str) -> DataFram
 def historical_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The six history features per state, market, code and month; written."""
     featured = PriceStages(spark, data_dir).featured
-    hist = history.historical_features(featured)
+    monthly = materialize(spark, history.monthly_averages(featured), "monthly")
+    hist = history.historical_features(featured, monthly)
     out = publish(spark, hist, data_dir, "historical_features")
     return out.orderBy("year", "month", "state", "market", "commodity_code")
 

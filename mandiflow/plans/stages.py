@@ -45,8 +45,8 @@ class PriceStages:
 
     @cached_property
     def fences(self) -> DataFrame:
-        # One small row per commodity, read once by the filter: not staged.
-        return outliers.iqr_fences(self.clean)
+        # Written first, so that Spark knows how few they are and broadcasts them.
+        return materialize(self.spark, outliers.iqr_fences(self.clean), "fences")
 
     @cached_property
     def model_ready(self) -> DataFrame:

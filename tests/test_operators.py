@@ -16,10 +16,12 @@ from pyspark.sql import functions as F
 
 from mandiflow.functions.hashing import seeded_hash
 from mandiflow.functions.json_fields import valid_api_date, valid_phone_text
+from mandiflow.models import assemble
 from mandiflow.models.train import fit_ridge
 from mandiflow.operators import (api_log, changes, cleaning, encoding, evaluation, features, history,
                                  outliers, splits)
 from mandiflow.operators.common import global_rank
+from mandiflow.plans.models import splits_best
 from mandiflow.sources.raw_prices import RAW_COLUMNS, MissingColumnsError, unify_raw_reports
 
 
@@ -321,3 +323,27 @@ def test_stream_batches_drop_earlier_rows_and_replay_idempotently(spark, tmp_pat
     run(batch1, 1)   # the batch is replayed after a restart
     again = sorted(r["record_id"] for r in spark.read.parquet(out).collect())
     assert first == again == [1, 3]
+
+
+def test_the_best_model_has_the_lowest_error_and_comes_first_on_ties(spark):
+    rows = [("v1", 1, "a", None), ("v1", 2, "b", 5.0), ("v1", 3, "c", 5.0), ("v2", 1, "d", 9.0), ("v2", 2, "e", 8.0), ("v3", 1, "f", None)]
+    table = spark.createDataFrame(rows, "generation string, position int, model string, mae double")
+    best = splits_best(table.selectExpr("*", "mae as rmse", "mae as r2"))
+    assert {(r.generation, r.model) for r in best.collect()} == {("v1", "b"), ("v2", "e")}
+
+
+def test_feature_sets_of_one_record(spark):
+    row = spark.sql("""SELECT 1L record_id, 'train' split, 99.0D modal_price, 'S' state, 'D' district, 'M' market, 'C' commodity,
+                       CAST(NULL AS string) variety, 'A' grade, 'Winter' season, 7 commodity_code, 2024 year, 1 month, 2 day,
+                       1 day_of_week, 2 day_of_year, 1 quarter""")
+    maps = [(f, None, 50.0) for f in encoding.CATEGORICALS + encoding.CROSS_FEATURES] + [("state", "S", 60.0), ("variety", "Unknown", 70.0)]
+    maps = spark.createDataFrame(maps, "feature string, value string, encoded double")
+    v1 = assemble.features_v1(row, maps, keep=("market",)).first()
+    calendar = [7.0, 2024.0, 1.0, 2.0, 1.0, 2.0, 1.0]
+    assert v1.features == [60.0, 50.0, 50.0, 50.0, 70.0, 50.0, 50.0, *calendar] and v1.market == "M"
+    assert math.isclose(v1.label, math.log(100)) and v1.actual == 99
+    v2 = assemble.features_v2(row, maps).first().features
+    assert v2[:7] == v1.features[:7] and v2[7:12] == [50.0] * 5 and v2[12:19] == calendar and math.isclose(v2[19], 0.5)
+    shares = spark.createDataFrame([("state", "S", 0.5), ("commodity_code", "7", 0.25)], "feature string, value string, frequency double")
+    final = assemble.features_final(row, shares).first().features
+    assert final[:7] == [0.5] + [0.0] * 6 and final[7:13] == calendar[1:] and final[-1] == 0.25 and len(final) == 18
