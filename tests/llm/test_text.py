@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -138,6 +139,28 @@ def test_title_and_lead_beside_the_main_container():
     assert main_text(page, None) == f"Title\nLead\n{story.strip()}"
 
 
+def _timed_text(page: str) -> tuple[str, float]:
+    start = time.perf_counter()
+    return main_text(page, None), time.perf_counter() - start
+
+
+def test_main_text_of_ordinary_but_untidy_pages():
+    story = "A long story about rivers and hills that fills the page."
+    assert main_text(f"<body><form action=x><p>{story}</p><p>More of it.</p></form></body>", None) == f"{story}\nMore of it."
+    assert main_text(f"<body><p>{story}</p><form><label>Your name</label></form></body>", None) == story
+    assert main_text(f"<p title=\"5\" tall\">{story}</p><p data=it's>Second.</p><p>It's third.</p>", None) == f"{story}\nSecond.\nIt's third."
+    assert main_text(f"<p title=\"a > b\" class='x>y'>{story}</p>", None) == story
+
+
+def test_main_text_takes_time_in_proportion():
+    rows = "".join(f"<tr><td>Cell {i}<td>has words" for i in range(5000))
+    text, seconds = _timed_text(f"<table>{rows}</table>")
+    assert text.count("\n") == 9999 and text.startswith("Cell 0\nhas words\nCell 1") and seconds < 2
+    for box in ("<div class=ad>", "<div class=post>", "<div>"):
+        text, seconds = _timed_text(box * 5000 + "Some text")
+        assert text == "Some text" and seconds < 2
+
+
 def _slow_fingerprint(text: str) -> int:
     words = [w for w in "".join(chr(ord(c) + 32) if "A" <= c <= "Z" else c for c in text).translate(
         {ord(c): " " for c in "\t\n\v\f\r"}).split(" ") if w]
