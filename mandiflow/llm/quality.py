@@ -1,8 +1,8 @@
 """Text quality by co-training.
 
 Two classifiers see different sides of a document: one its text, the other its
-metadata (source, language, length).  In each round either one labels the
-unlabelled documents it is surest of, and the other one learns from them.  A
+metadata (source, language, length).  In each round either one labels all
+unlabelled documents it is sure of, and the other one learns from them.  A
 last calibration on labelled documents kept out of training weighs both views.
 """
 
@@ -17,7 +17,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mandiflow.llm.samples import apply_logistic, calibrate, fit_logistic, labelled_texts
+from mandiflow.llm.samples import apply_logistic, calibrate, labelled_rows, sigmoid, summed
+from mandiflow.session import materialize
 
 LANG_BUCKETS, SOURCE_BUCKETS = 16, 64
 
@@ -65,25 +66,72 @@ def _metadata_columns(docs: DataFrame) -> list[Column]:
     return [(F.col(c) if c in docs.columns else F.lit(None)).cast(t).alias(c) for c, t in types.items()]
 
 
-def co_train(text: np.ndarray, meta: np.ndarray, y: np.ndarray, text_pool: np.ndarray, meta_pool: np.ndarray,
-             rounds: int = 5, share: float = 0.05, sure: float = 0.95) -> tuple[np.ndarray, np.ndarray]:
-    """Weights of both views.  A round moves up to ``share`` of the pool, where a view is at least ``sure``."""
-    views, pools = (text, meta), (text_pool, meta_pool)
-    given: list[dict[int, float]] = [{}, {}]  # pseudo-labels that each view has got from the other
-    most = max(1, int(share * len(text_pool)))
-    weights: list[np.ndarray] = []
-    for r in range(rounds + 1):
-        weights = []
-        for view, pool, extra in zip(views, pools, given):
-            rows = np.fromiter(extra, np.int64, len(extra))
-            weights.append(fit_logistic(np.vstack([view, pool[rows]]), np.concatenate([y, np.fromiter(extra.values(), float, len(extra))])))
-        if r == rounds or not len(text_pool):
-            break
-        for teacher, learner in ((0, 1), (1, 0)):
-            p = apply_logistic(pools[teacher], weights[teacher])
-            order = np.argsort(-np.abs(p - 0.5), kind="stable")
-            fresh = [i for i in order.tolist() if max(p[i], 1 - p[i]) >= sure and i not in given[learner]]
-            given[learner].update((i, float(p[i] >= 0.5)) for i in fresh[:most])
+Views = tuple[np.ndarray, np.ndarray]
+
+
+def _views(batch: pa.RecordBatch) -> Views:
+    """Both views of the rows (text features, language, source, length), each with a last column of ones."""
+    text = np.array(batch.column(0).to_pylist(), float)
+    meta = np.array([metadata_view(*r) for r in zip(*(batch.column(i).to_pylist() for i in (1, 2, 3)))])
+    return tuple(np.hstack([x, np.ones((len(x), 1))]) for x in (text, meta))
+
+
+def _slopes(x: np.ndarray, y: np.ndarray, w: np.ndarray) -> np.ndarray:
+    """Row count, gradient and curvature of the logistic loss, in one row of numbers."""
+    p = sigmoid(x @ w)
+    return np.concatenate([[len(x)], x.T @ (p - y), ((x * (p * (1 - p))[:, None]).T @ x).ravel()])
+
+
+def co_train(known: Views, y: np.ndarray, free: DataFrame, rounds: int = 3, steps: int = 4, sure: float = 0.95,
+             penalty: float = 1.0) -> Views:
+    """Weights of both views, the intercepts last.
+
+    In a round each view learns from the labelled rows and from all unlabelled ones
+    where the other view was at least ``sure`` before the round.  Together those
+    count as much as the labelled rows, however many they are.  Every Newton step
+    is one pass over ``free``, which returns sums only.
+    """
+    sizes = [x.shape[1] for x in known]
+    moments = summed(free, lambda batch: np.concatenate([m for x in _views(batch) for m in (x.sum(0), np.square(x).sum(0))]))
+    spread, at = [], 0
+    for x, size in zip(known, sizes):
+        both = moments[at:at + 2 * size].reshape(2, size) if len(moments) else np.zeros((2, size))
+        total, squares = both[0] + x.sum(0), both[1] + np.square(x).sum(0)
+        spread.append(np.maximum(squares / total[-1] - np.square(total / total[-1]), 0) + 1e-12)
+        at += 2 * size
+    # The penalty is that of columns with unit variance; the intercept has next to none.
+    ridges = [np.append(penalty * v[:-1], 1e-6) for v in spread]
+    weights = [np.zeros(size) for size in sizes]
+
+    def improve(view: int, others: np.ndarray) -> None:
+        size, w = sizes[view], weights[view]
+        sums = _slopes(known[view], y, w)
+        if others[0]:
+            sums = sums + others * (len(y) / others[0])
+        change = np.linalg.solve(sums[1 + size:].reshape(size, size) + np.diag(ridges[view] + 1e-9), sums[1:1 + size] + ridges[view] * w)
+        most = np.abs(known[view] @ change).max()
+        weights[view] = w - change * min(1.0, 5.0 / (most + 1e-12))
+
+    for view in (0, 1):
+        for _ in range(25):
+            improve(view, np.zeros(1 + sizes[view] + sizes[view] ** 2))
+    for _ in range(rounds if len(moments) else 0):
+        teachers = list(weights)
+        for _ in range(steps):
+            learners = list(weights)
+
+            def lessons(batch: pa.RecordBatch) -> np.ndarray:
+                views, found = _views(batch), []
+                for own, other in ((0, 1), (1, 0)):
+                    p = sigmoid(views[other] @ teachers[other])
+                    clear = np.maximum(p, 1 - p) >= sure
+                    found.append(_slopes(views[own][clear], (p[clear] >= 0.5).astype(float), learners[own]))
+                return np.concatenate(found)
+
+            sums = summed(free, lessons)
+            cut = 1 + sizes[0] + sizes[0] ** 2
+            improve(0, sums[:cut])
+            improve(1, sums[cut:])
     return weights[0], weights[1]
 
 
@@ -92,38 +140,29 @@ def _logit(p: np.ndarray) -> np.ndarray:
     return np.log(p / (1 - p))
 
 
-def fit_quality(docs: DataFrame, labels: DataFrame, per_class: int = 3000, pool: int = 6000,
-                max_chars: int = 200_000) -> QualityModel:
-    """Fit on at most ``per_class`` labelled documents of either class and ``pool`` unlabelled ones.
+def fit_quality(docs: DataFrame, labels: DataFrame, per_class: int = 3000) -> QualityModel:
+    """Fit on at most ``per_class`` labelled documents of either class and on all unlabelled ones.
 
-    Only numbers computed from the texts reach the Spark driver.  Without labelled
-    documents of both classes every score is one half.
+    Only numbers computed from the texts reach the Spark driver: those of the
+    labelled sample, and sums.  Without labelled documents of both classes every score is one half.
     """
     @F.arrow_udf("array<double>")
     def features(texts: pa.Array) -> pa.Array:
         return pa.array([text_view(t.as_py()).tolist() for t in texts], pa.list_(pa.float64()))
 
-    docs = docs.select("doc_id", "text", *_metadata_columns(docs))
-    wanted = ["doc_id", features("text").alias("_text"), "lang", "source", "n_chars"]
-    known = labelled_texts(docs, labels, "quality", per_class, max_chars).select("_label", "_total", *wanted).collect()
-    ids = (docs.select("doc_id").join(labels.select("doc_id"), "doc_id", "left_anti").distinct()
-           .orderBy(F.xxhash64("doc_id"), "doc_id").limit(pool))
-    free = docs.join(F.broadcast(ids), "doc_id").where(F.length("text") <= max_chars).select(*wanted).collect()
-    known, free = (sorted(rows, key=lambda r: (r.doc_id, r._text)) for rows in (known, free))
+    columns = ["_text", "lang", "source", "n_chars"]
+    docs = materialize(docs.sparkSession, docs.select("doc_id", features("text").alias("_text"), *_metadata_columns(docs)), "views")
+    known = labelled_rows(docs, labels, "quality", per_class).select("doc_id", "_label", "_total", *columns).collect()
+    known.sort(key=lambda r: (r.doc_id, r._text))
     if not known:
         return QualityModel((0.0,) * (len(text_view("")) + 1), (0.0,) * (len(metadata_view("", "", 0)) + 1), (0.0,) * 3)
-
-    def views(rows: list) -> tuple[np.ndarray, np.ndarray]:
-        return (np.array([r._text for r in rows]).reshape(len(rows), -1),
-                np.array([metadata_view(r.lang, r.source, r.n_chars) for r in rows]).reshape(len(rows), -1))
-
-    text, meta = views(known)
-    text_pool, meta_pool = views(free) if free else (text[:0], meta[:0])
+    text, meta = _views(pa.RecordBatch.from_arrays([pa.array([r[c] for r in known]) for c in columns], columns))
     y = np.array([r._label for r in known], float)
     kept = np.arange(len(known)) % 3 == 0
     learn = ~kept if (~kept).any() else kept
-    w_text, w_meta = co_train(text[learn], meta[learn], y[learn], text_pool, meta_pool)
-    both = np.stack([_logit(apply_logistic(text[kept], w_text)), _logit(apply_logistic(meta[kept], w_meta))], 1)
+    free = docs.join(labels.select("doc_id"), "doc_id", "left_anti").select(*columns)
+    w_text, w_meta = co_train((text[learn], meta[learn]), y[learn], materialize(docs.sparkSession, free, "unlabelled"))
+    both = np.stack([_logit(sigmoid(text[kept] @ w_text)), _logit(sigmoid(meta[kept] @ w_meta))], 1)
     # The penalty keeps either view from ruling alone.
     w_both = calibrate(both, y[kept], {r._label: r._total for r in known})
     return QualityModel(*(tuple(map(float, w)) for w in (w_text, w_meta, w_both)))

@@ -2,28 +2,49 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, per_class: int, max_chars: int) -> DataFrame:
+def summed(rows: DataFrame, part: Callable[[pa.RecordBatch], np.ndarray]) -> np.ndarray:
+    """The sum over all batches of ``part``, which gives as many numbers for each; empty without rows."""
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = None
+        for batch in batches:
+            if len(batch):
+                found = part(batch).ravel()
+                total = found if total is None else total + found
+        if total is not None:
+            yield pa.RecordBatch.from_arrays([pa.array(range(len(total)), pa.int32()), pa.array(total, pa.float64())], ["cell", "value"])
+
+    cells = rows.mapInArrow(work, "cell int, value double").groupBy("cell").agg(F.sum("value").alias("value")).collect()
+    return np.array([value for _, value in sorted(map(tuple, cells))])
+
+
+def labelled_rows(docs: DataFrame, labels: DataFrame, label: str, per_class: int) -> DataFrame:
     """Documents of at most ``per_class`` labelled ids of either class, with their class in ``_label``.
 
     ``_total`` counts all labelled ids of the class, sampled or not.
 
     The ids with the smallest hash are taken, so the choice is the same on every
-    run.  Texts over ``max_chars`` characters stay out of the sample; together
-    the two bounds limit what the Spark driver has to hold.  Labels that are
-    neither 0 nor 1 are ignored, and of a repeated id the larger label counts.
+    run.  Labels that are neither 0 nor 1 are ignored, and of a repeated id the
+    larger label counts.
     """
     known = (labels.where(F.col(label).isin(0, 1)).groupBy("doc_id").agg(F.max(label).alias("_label"))
              .withColumn("_order", F.xxhash64("doc_id")))
     picked = [known.where(F.col("_label") == c).orderBy("_order", "doc_id").limit(per_class) for c in (0, 1)]
     totals = known.groupBy("_label").agg(F.count("*").alias("_total"))
     ids = picked[0].unionByName(picked[1]).join(F.broadcast(totals), "_label").select(F.col("doc_id").alias("_id"), "_label", "_total")
-    return (docs.join(F.broadcast(ids), F.col("doc_id") == F.col("_id")).drop("_id")
-            .where(F.length("text") <= max_chars))
+    return docs.join(F.broadcast(ids), F.col("doc_id") == F.col("_id")).drop("_id")
+
+
+def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, per_class: int, max_chars: int) -> DataFrame:
+    """:func:`labelled_rows` without texts over ``max_chars`` characters, which bounds what the Spark driver has to hold."""
+    return labelled_rows(docs, labels, label, per_class).where(F.length("text") <= max_chars)
 
 
 def hashed_sample(rows: DataFrame, id: str, size: int) -> DataFrame:

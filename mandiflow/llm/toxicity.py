@@ -130,7 +130,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = 3000, max_
     """Learn from at most ``per_class`` labelled texts of either class (``labels.toxic``).
 
     Every third text calibrates the threshold, the others make the dictionaries.
-    Without labelled texts of both classes every score is one half.
+    Without labelled texts of both classes there is no evidence against any text:
+    every score is then the same, below one half.
     """
     rows = labelled_texts(docs.select("doc_id", "text"), labels, "toxic", per_class, max_chars).collect()
     rows = sorted({r.text: r for r in rows}.values(), key=lambda r: (r._label, r.doc_id))
@@ -147,6 +148,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = 3000, max_
     known = parts[0, True] + parts[1, True]
     y = np.repeat([0.0, 1.0], [len(parts[0, True]), len(parts[1, True])])
     weights = calibrate(_evidence(known, *pair), y, {r._label: r._total for r in rows}) if known else np.zeros(7)
+    if not weights.any():
+        weights[-1] = -1.0
     return ToxicityModel(*pair, tuple(map(float, weights)))
 
 

@@ -7,16 +7,16 @@ task centres its rows and returns one small matrix.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mandiflow.llm.blocks import matrix
+from mandiflow.llm.samples import summed
 from mandiflow.session import materialize
 
 Product = Callable[[np.ndarray], np.ndarray]
@@ -128,19 +128,7 @@ def usable(table: DataFrame, vector: str) -> DataFrame:
 
 
 def _summed(rows: DataFrame, vector: str, part: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
-    """The sum of ``part`` over all rows, where ``part`` turns the vectors of a batch into numbers of a fixed shape."""
-    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = None
-        for batch in batches:
-            if len(batch):
-                found = part(matrix(batch.column(0))).ravel()
-                total = found if total is None else total + found
-        if total is not None:
-            yield pa.RecordBatch.from_arrays([pa.array(range(len(total)), pa.int32()), pa.array(total)], ["cell", "value"])
-
-    cells = (rows.select(F.col(vector).cast("array<double>")).mapInArrow(work, "cell int, value double")
-             .groupBy("cell").agg(F.sum("value").alias("value")).collect())
-    return np.array([value for _, value in sorted(map(tuple, cells))])
+    return summed(rows.select(F.col(vector).cast("array<double>")), lambda batch: part(matrix(batch.column(0))))
 
 
 @dataclass(frozen=True)

@@ -54,7 +54,9 @@ def test_classifiers_on_held_out_rows(labelled, fit, add, label):
     assert np.mean(held) > 0.95
     nothing = add(docs.limit(0), fit(docs.limit(0), labels.limit(0)))
     assert nothing.count() == 0
-    assert {r.p for r in add(docs, fit(docs, labels.limit(0)), score="p").collect()} == {0.5}
+    # Without labels no text is called toxic, and none poor.
+    same = {r.p for r in add(docs, fit(docs, labels.limit(0)), score="p").collect()}
+    assert len(same) == 1 and (same.pop() >= 0.5) == (fit is fit_quality)
 
 
 @pytest.mark.parametrize("fit, add, label", [(fit_toxicity, score_toxicity, "toxic"), (fit_quality, score_quality, "quality")])
