@@ -14,18 +14,18 @@ from mandiflow.functions.json_fields import is_object, parse_body
 
 # (route, HTTP method, path pattern); N in a path is one or more ASCII digits.
 ROUTES = (
-    ("register_farmer", "POST", r"^/api/farmers$"),
-    ("get_farmer", "GET", r"^/api/farmers/([0-9]+)$"),
-    ("update_farmer", "PUT", r"^/api/farmers/([0-9]+)$"),
-    ("register_buyer", "POST", r"^/api/buyers$"),
-    ("search_buyers", "GET", r"^/api/buyers$"),
-    ("get_buyer", "GET", r"^/api/buyers/([0-9]+)$"),
-    ("add_produce", "POST", r"^/api/produce$"),
-    ("get_produce", "GET", r"^/api/produce/([0-9]+)$"),
-    ("delete_produce", "DELETE", r"^/api/produce/([0-9]+)$"),
-    ("add_requirement", "POST", r"^/api/buyer-requirements$"),
-    ("list_markets", "GET", r"^/api/markets$"),
-    ("price_history", "GET", r"^/api/markets/([0-9]+)/prices$"),
+    ("register_farmer", "POST", r"^/api/farmers\z"),
+    ("get_farmer", "GET", r"^/api/farmers/([0-9]+)\z"),
+    ("update_farmer", "PUT", r"^/api/farmers/([0-9]+)\z"),
+    ("register_buyer", "POST", r"^/api/buyers\z"),
+    ("search_buyers", "GET", r"^/api/buyers\z"),
+    ("get_buyer", "GET", r"^/api/buyers/([0-9]+)\z"),
+    ("add_produce", "POST", r"^/api/produce\z"),
+    ("get_produce", "GET", r"^/api/produce/([0-9]+)\z"),
+    ("delete_produce", "DELETE", r"^/api/produce/([0-9]+)\z"),
+    ("add_requirement", "POST", r"^/api/buyer-requirements\z"),
+    ("list_markets", "GET", r"^/api/markets\z"),
+    ("price_history", "GET", r"^/api/markets/([0-9]+)/prices\z"),
 )
 
 
@@ -38,7 +38,7 @@ def route_of(method: Column, path: Column) -> Column:
 
 
 def path_id_of(path: Column) -> Column:
-    digits = F.regexp_extract(path, r"^/api/[a-z-]+/([0-9]+)(/prices)?$", 1)
+    digits = F.regexp_extract(path, r"^/api/[a-z-]+/([0-9]+)(/prices)?\z", 1)
     return F.when(digits != "", digits.try_cast("bigint"))
 
 

@@ -3,9 +3,9 @@
 Each function takes the decoded log (see :mod:`mandiflow.operators.api_log`)
 and the tables as given, applies the requests of one route in ``seq`` order
 and returns ``(outcomes, new_snapshot)``.  The first failing rule of a
-request wins.  Order-dependent rules are expressed as windows within small
-groups (all requests for one phone, one id), never over the whole log; new
-ids come from :func:`~mandiflow.operators.common.global_rank`.
+request wins.  Order-dependent rules are running sums over the requests for
+one phone or one id, taken in blocks of ``seq`` so that no task holds all
+requests of a busy phone.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from mandiflow.functions.json_fields import (
     field_text, is_empty_object, is_object, missing_fields, number_field, valid_api_date,
     valid_id_field, valid_phone_text)
 from mandiflow.functions.text import strip_ws
-from mandiflow.operators.common import global_rank
+from mandiflow.operators.common import global_rank, last_before, sum_before
 from mandiflow.session import materialize
 from mandiflow.operators.marketplace import DUPLICATE_RESOURCE, NOT_FOUND, OK, VALIDATION_ERROR
 
@@ -97,33 +97,118 @@ def _new_ids(ok: DataFrame, table: DataFrame, id_col: str) -> DataFrame:
     return materialize(ok.sparkSession, ids, f"new_{id_col}")
 
 
+def _latest_phone(claims: DataFrame, id_col: str) -> DataFrame:
+    """Add ``_before``: the phone each request's person held just before it."""
+    moves = claims.withColumn("_moved", F.when(F.col("_ok"), F.col("_phone")))
+    return last_before(moves, id_col, "seq", "_moved", "_since_move") \
+        .withColumn("_before", F.coalesce("_since_move", "_given_phone")).drop("_moved", "_since_move")
+
+
+def _decide(claims: DataFrame, id_col: str, top: int) -> DataFrame:
+    """Decide every request again, taking the ``_ok`` flags of all others as given.
+
+    Accepted registrations are numbered in order, each person's phone is
+    carried forward to their next request, and every phone becomes a list of
+    events: plus one where somebody takes it, minus one where they leave it.
+    The number of holders just before a request is a running sum of those
+    events, so requests for one phone are never compared with each other.
+    """
+    new = claims.filter(F.col("_registers")).withColumn("_one", F.when(F.col("_ok"), 1).otherwise(0))
+    new = sum_before(new, "_registers", "seq", "_one", "_earlier").withColumn(
+        id_col, F.when(F.col("_ok"), F.col("_earlier") + top + 1)).drop("_one", "_earlier")
+    issued = new.filter("_ok").select(id_col, F.col("seq").alias("_since"))
+    moves = claims.filter(~F.col("_registers")).join(issued, id_col, "left") \
+        .withColumn("_exists", F.col("_given") | F.coalesce(F.col("_since") < F.col("seq"), F.lit(False))) \
+        .drop("_since")
+    # Registrations that were turned down have no id and hold nothing.
+    people = _latest_phone(new.filter("_ok").withColumn("_exists", F.lit(True))
+                           .unionByName(moves.filter("_exists")), id_col)
+    others = new.filter(~F.col("_ok")).withColumn("_exists", F.lit(True)).unionByName(
+        moves.filter(~F.col("_exists"))).withColumn("_before", F.lit(None).cast("string"))
+    state = people.unionByName(others)
+    stays = F.coalesce(F.col("_before") == F.col("_phone"), F.lit(False))
+    takes = F.col("_ok") & F.col("_exists") & ~stays
+    asked = state.withColumn("_stays", stays).withColumn("_holders", F.when(takes, 1).otherwise(0))
+    left = state.filter(takes & F.col("_before").isNotNull()).select(
+        "seq", F.col("_before").alias("_phone"), F.lit(-1).alias("_holders"))
+    events = asked.unionByName(left, allowMissingColumns=True)
+    counted = sum_before(events, "_phone", "seq", "_holders", "_change").filter(F.col("_exists").isNotNull())
+    free = F.col("_given_holders") + F.col("_change") - F.col("_stays").cast("int") <= 0
+    return counted.select("seq", "_registers", id_col, "_phone", "_given", "_given_phone", "_given_holders",
+                          "_exists", F.col("_ok").alias("_was_ok"), (F.col("_exists") & free).alias("_ok"))
+
+
+def apply_people(log: DataFrame, table: DataFrame, id_col: str, fields: Sequence[str],
+                 register: str | None = None, update: str | None = None
+                 ) -> tuple[DataFrame, DataFrame]:
+    """Registrations and updates of people in ``seq`` order, over one history of phones.
+
+    ``register`` and ``update`` name the routes to apply; None leaves one out.
+    A registration needs a phone that nobody holds at that moment; an update
+    needs an existing person and a phone that nobody else holds.  A phone
+    that was left is free again, and people registered in the log can be
+    updated by later requests.  Phones are compared trimmed; rows of the table
+    with a null phone hold none.
+
+    Each request depends on earlier ones alone, so all of them are decided at
+    once from assumed outcomes, and again until no outcome changes.  Every
+    pass settles at least the first wrong outcome; phones that change hands
+    under contention many times take as many passes.  ``seq`` and the table's
+    ids must be unique.
+    """
+    v = F.col("v")
+    phone = field_text(v, "phone")
+    outcome, field, miss = _checks([(~valid_phone_text(phone), "phone")], fields)
+    registers = F.col("route") == register if register else F.lit(False)
+    spark = log.sparkSession
+    checked = log.filter(F.col("route").isin([r for r in (register, update) if r])).select(
+        "seq", "route", "v", registers.alias("_registers"), F.when(~registers, F.col("path_id")).alias("_target"),
+        outcome.alias("outcome"), field.alias("field"), miss.alias("missing_fields"),
+        strip_ws(phone).alias("_phone"))
+    given = table.select(F.col(id_col), strip_ws("phone").alias("_given_phone"), F.lit(True).alias("_given"))
+    holders = given.filter(F.col("_given_phone").isNotNull()).groupBy(
+        F.col("_given_phone").alias("_phone")).agg(F.count(F.lit(1)).alias("_given_holders"))
+    valid = checked.filter(F.col("outcome").isNull()).select(
+        "seq", "_registers", F.col("_target").alias(id_col), "_phone")
+    first = valid.groupBy("_phone").agg(F.min("seq").alias("_first"))
+    # The first guess: free phones go to whoever asks first.
+    claims = (valid.join(given, id_col, "left").join(holders, "_phone", "left").join(first, "_phone")
+              .withColumn("_given", F.coalesce("_given", F.lit(False)))
+              .withColumn("_given_holders", F.coalesce("_given_holders", F.lit(0)))
+              .withColumn("_ok", ((F.col("_given_holders") == 0) & (F.col("seq") == F.col("_first")))
+                          | F.coalesce(F.col("_given_phone") == F.col("_phone"), F.lit(False)))
+              .drop("_first"))
+    claims = materialize(spark, claims, "claims")
+    top = table.agg(F.coalesce(F.max(id_col), F.lit(0))).first()[0]
+    while True:
+        claims = materialize(spark, _decide(claims, id_col, top), "decided_claims")
+        if claims.filter(F.col("_ok") != F.col("_was_ok")).isEmpty():
+            break
+    settled = claims.select("seq", F.col(id_col).alias("_id"), "_exists", "_ok")
+    final = F.when(F.col("_ok"), OK).when(F.col("_exists"), DUPLICATE_RESOURCE).otherwise(NOT_FOUND)
+    decided = checked.join(settled, "seq", "left").withColumn("outcome", F.coalesce("outcome", final)).withColumn(
+        "field", F.when(F.col("outcome") == DUPLICATE_RESOURCE, F.lit("phone"))
+        .when(F.col("outcome") == NOT_FOUND, F.lit(id_col)).otherwise(F.col("field"))) \
+        .withColumn(id_col, F.coalesce("_target", "_id"))
+    outcomes = decided.select("seq", "route", "outcome", "field", "missing_fields", id_col)
+    values = F.struct(*[(F.col("_phone") if f == "phone" else field_text(v, f)).alias(f) for f in fields])
+    latest = decided.filter(F.col("outcome") == OK).select(id_col, "seq", "_registers", values.alias("_new")) \
+        .groupBy(id_col).agg(F.max_by("_new", "seq").alias("_new"),
+                             F.min(F.when(F.col("_registers"), F.col("seq"))).alias("_registered"))
+    kept = table.join(latest.filter(F.col("_registered").isNull()), id_col, "left").select(
+        *[F.when(F.col("_new").isNotNull(), F.col(f"_new.{c}")).otherwise(F.col(c)).alias(c)
+          if c in fields else F.col(c) for c in table.columns])
+    defaults = {id_col: F.col(id_col), "verified": F.lit(False), CREATED: F.col("_registered")}
+    added = latest.filter(F.col("_registered").isNotNull()).select(
+        *[(F.col(f"_new.{c}") if c in fields else defaults.get(c, F.lit(None))).cast(t).alias(c)
+          for c, t in table.dtypes])
+    return outcomes, kept.unionByName(added)
+
+
 def register_people(log: DataFrame, table: DataFrame, route: str, id_col: str,
                     fields: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """Registrations: required fields, valid phone, phone not taken; append with new ids."""
-    reqs = log.filter(F.col("route") == route)
-    phone = field_text(F.col("v"), "phone")
-    outcome, field, miss = _checks([(~valid_phone_text(phone), "phone")], fields)
-    checked = reqs.select("seq", "v", outcome.alias("outcome"), field.alias("field"),
-                          miss.alias("missing_fields"), strip_ws(phone).alias("_phone"))
-    taken = table.select(strip_ws("phone").alias("_phone")).distinct().withColumn("_taken", F.lit(True))
-    valid = checked.filter(F.col("outcome").isNull()).join(taken, "_phone", "left")
-    first = F.row_number().over(Window.partitionBy("_phone").orderBy("seq")) == 1
-    valid = valid.withColumn("outcome", F.when(first & F.col("_taken").isNull(), F.lit(OK))
-                             .otherwise(F.lit(DUPLICATE_RESOURCE))) \
-        .withColumn("field", F.when(F.col("outcome") == DUPLICATE_RESOURCE, F.lit("phone")))
-    decided = checked.filter(F.col("outcome").isNotNull()).unionByName(valid.drop("_taken"))
-    ok = decided.filter(F.col("outcome") == OK)
-    ids = _new_ids(ok, table, id_col)
-    outcomes = decided.join(ids, "seq", "left").select("seq", "outcome", "field", "missing_fields", id_col)
-    new_rows = ok.join(ids, "seq").select(
-        id_col, *[(F.col("_phone") if f == "phone" else field_text(F.col("v"), f)).alias(f) for f in fields
-                  if f in table.columns])
-    if "verified" in table.columns:
-        new_rows = new_rows.withColumn("verified", F.lit(False))
-    if CREATED in table.columns:
-        new_rows = new_rows.join(ok.select("seq", F.col("seq").alias(CREATED)).join(ids, "seq").drop("seq"), id_col)
-    snapshot = table.unionByName(new_rows.select(*table.columns))
-    return outcomes, snapshot
+    """Registrations alone: required fields, valid phone, phone not taken; append with new ids."""
+    return apply_people(log, table, id_col, fields, register=route)
 
 
 def add_listings(log: DataFrame, table: DataFrame, owners: DataFrame, route: str, id_col: str,
@@ -191,65 +276,5 @@ def delete_listings(log: DataFrame, table: DataFrame, id_col: str = "produce_id"
 
 def update_people(log: DataFrame, table: DataFrame, route: str = "update_farmer",
                   id_col: str = "farmer_id", fields: Sequence[str] = FARMER_FIELDS) -> tuple[DataFrame, DataFrame]:
-    """Updates in seq order: replace all fields of existing rows, never insert.
-
-    A phone is a duplicate when another row holds it (trimmed) in the state
-    reached after all earlier OK updates.  Whether an update is OK depends
-    only on earlier updates, so the statuses are found by a fixpoint: assume
-    every candidate is OK, derive who holds each phone over time, re-decide
-    every candidate, and repeat until nothing changes.  Each round fixes at
-    least the earliest wrong status, and in practice it takes two or three.
-    Every round is a join on the phone, so no group is larger than the
-    holders and claimants of one phone.
-    """
-    v = F.col("v")
-    phone = field_text(v, "phone")
-    outcome, field, miss = _checks([(~valid_phone_text(phone), "phone")], fields)
-    reqs = log.filter(F.col("route") == route).select(
-        "seq", "v", F.col("path_id").alias(id_col), outcome.alias("outcome"), field.alias("field"),
-        miss.alias("missing_fields"), strip_ws(phone).alias("_phone"))
-    known = _existence(table, id_col, id_col)
-    reqs = reqs.join(known, id_col, "left")
-    missing = F.col("outcome").isNull() & ~F.coalesce(
-        F.col("_known") & (F.col("_since").isNull() | (F.col("_since") < F.col("seq"))), F.lit(False))
-    reqs = reqs.withColumn("field", F.when(missing, F.lit(id_col)).otherwise(F.col("field"))) \
-        .withColumn("outcome", F.when(missing, F.lit(NOT_FOUND)).otherwise(F.col("outcome"))) \
-        .drop("_known", "_since")
-    spark = log.sparkSession
-    cand = materialize(spark, reqs.filter(F.col("outcome").isNull()).select("seq", id_col, "_phone"),
-                       "update_candidates")
-    since = F.col(CREATED) if CREATED in table.columns else F.lit(None)
-    original = table.select(id_col, strip_ws("phone").alias("_phone"),
-                            F.coalesce(since.cast("bigint"), F.lit(-1).cast("bigint")).alias("_start"))
-    status = cand.select("seq", F.lit(True).alias("_ok"))
-    while True:
-        ok_updates = cand.join(status.filter("_ok"), "seq").select(id_col, "_phone", F.col("seq").alias("_start"))
-        held = original.unionByName(ok_updates)
-        w = Window.partitionBy(id_col).orderBy("_start")
-        held = held.withColumn("_end", F.lead("_start").over(w))
-        clash = (cand.alias("r").join(held.alias("h"), F.col("r._phone") == F.col("h._phone"))
-                 .filter((F.col(f"r.{id_col}") != F.col(f"h.{id_col}"))
-                         & (F.col("h._start") < F.col("r.seq"))
-                         & (F.col("h._end").isNull() | (F.col("h._end") > F.col("r.seq"))))
-                 .select(F.col("r.seq").alias("seq")).distinct().withColumn("_clash", F.lit(True)))
-        new_status = materialize(spark, cand.join(clash, "seq", "left").select(
-            "seq", F.col("_clash").isNull().alias("_ok")), "update_status")
-        changed = new_status.alias("n").join(status.alias("o"), "seq").filter(
-            F.col("n._ok") != F.col("o._ok")).limit(1).count()
-        status = new_status
-        if changed == 0:
-            break
-    decided = reqs.join(status, "seq", "left").withColumn(
-        "outcome", F.coalesce(F.col("outcome"), F.when(F.col("_ok"), F.lit(OK)).otherwise(F.lit(DUPLICATE_RESOURCE))))
-    decided = decided.withColumn("field", F.when(F.col("outcome") == DUPLICATE_RESOURCE, F.lit("phone"))
-                                 .otherwise(F.col("field")))
-    outcomes = decided.select("seq", id_col, "outcome", "field", "missing_fields")
-    last = F.row_number().over(Window.partitionBy(id_col).orderBy(F.desc("seq"))) == 1
-    latest = (decided.filter(F.col("outcome") == OK).withColumn("_last", last).filter("_last")
-              .select(id_col, F.lit(True).alias("_updated"),
-                      *[(F.col("_phone") if f == "phone" else field_text(v, f)).alias(f"_new_{f}")
-                        for f in fields]))
-    snap = table.join(latest, id_col, "left")
-    replaced = snap.select(*[F.when(F.col("_updated"), F.col(f"_new_{c}")).otherwise(F.col(c)).alias(c)
-                             if c in fields else F.col(c) for c in table.columns])
-    return outcomes, replaced
+    """Updates alone: replace all fields of existing rows, never insert."""
+    return apply_people(log, table, id_col, fields, update=route)

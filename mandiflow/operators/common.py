@@ -79,3 +79,39 @@ def global_rank(df: DataFrame, order_col: str, rank_col: str = "rank") -> DataFr
     return (tagged.join(F.broadcast(offsets), "_pid")
             .withColumn(rank_col, F.col("_offset") + F.col("_pos") + 1)
             .drop("_pid", "_pos", "_offset"))
+
+
+# Numbers of the ordering column that one window covers at most.
+BLOCK = 1 << 20
+
+
+def _before(rows: DataFrame, key: str, order: str, out: str, within, of_block, across) -> DataFrame:
+    blocked = rows.withColumn("_block", F.floor(F.col(order) / BLOCK))
+    earlier = Window.partitionBy(key, "_block").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    blocks = Window.partitionBy(key).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    carried = blocked.groupBy(key, "_block").agg(of_block.alias("_total")).select(
+        key, "_block", across(F.col("_total")).over(blocks).alias("_carried"))
+    return blocked.withColumn(out, within.over(earlier)).join(carried, [key, "_block"], "left").drop("_block")
+
+
+def sum_before(rows: DataFrame, key: str, order: str, value: str, out: str) -> DataFrame:
+    """Add ``out``: the sum of ``value`` over the key's rows of smaller ``order`` (0 if none).
+
+    ``order`` is an integer that is unique within a key.  Windows cover one
+    key within one block of :data:`BLOCK` numbers, and the totals of earlier
+    blocks are added, so a key that holds most rows is spread over many tasks.
+    Keys must not be null.
+    """
+    found = _before(rows, key, order, out, F.sum(value), F.sum(value), F.sum)
+    return found.withColumn(out, F.coalesce(out, F.lit(0)) + F.coalesce("_carried", F.lit(0))).drop("_carried")
+
+
+def last_before(rows: DataFrame, key: str, order: str, value: str, out: str) -> DataFrame:
+    """Add ``out``: the latest ``value`` that is not null among the key's rows of smaller ``order``.
+
+    Blocks and keys are as in :func:`sum_before`; NULL where there is none.
+    """
+    set_at = F.when(F.col(value).isNotNull(), F.col(order))
+    found = _before(rows, key, order, out, F.last(value, ignorenulls=True), F.max_by(value, set_at),
+                    lambda total: F.last(total, ignorenulls=True))
+    return found.withColumn(out, F.coalesce(out, "_carried")).drop("_carried")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -133,61 +133,62 @@ def delete_produce_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 def replay_api_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the whole log in seq order against all marketplace tables.
 
-    Writes take effect for later requests: a farmer registered at seq s can
-    be updated or own listings from seq s on, a listing added at seq s can be
-    deleted after it, and buyers registered in the log can post requirements.
-    Reads (lookups, searches, listings, price history) are answered against
-    the tables as given.  Phone clashes of registrations are checked against
-    the given phones and earlier registrations; updates see both.  Requests
-    whose method and path match no route are NOT_FOUND.  Writes the new
-    farmers, buyers, produce and requirements snapshots; returns one outcome
-    per request.
+    Every request sees the writes before it: a farmer registered at seq s can
+    be looked up, updated or own listings from then on, a phone that a farmer
+    left can be registered again, and a deleted listing is not found any more.
+    Requests whose method and path match no route are NOT_FOUND.  Writes the
+    new farmers, buyers, produce and requirements snapshots and one outcome
+    per request: its field at fault and the id it reads, changes or creates.
     """
     m = Marketplace(spark, data_dir)
-    # The decoded log and each intermediate snapshot feed several steps; they
-    # are written once so no step decodes or recomputes them again.
+    # The decoded log and the snapshots feed several steps; they are written
+    # once so that no step decodes or computes them again.
     log = materialize(spark, m.log, "decoded_log")
-    farmers = changes.with_created(m.table("farmers"))
-    buyers = changes.with_created(m.table("buyers"))
-    reg_f, farmers1 = changes.register_people(log, farmers, "register_farmer", "farmer_id", changes.FARMER_FIELDS)
-    farmers1 = materialize(spark, farmers1, "farmers_registered")
-    upd_f, farmers2 = changes.update_people(log, farmers1)
-    reg_b, buyers1 = changes.register_people(log, buyers, "register_buyer", "buyer_id", changes.BUYER_FIELDS)
-    buyers1 = materialize(spark, buyers1, "buyers_registered")
-    add_p, produce1 = changes.add_listings(log, changes.with_created(m.table("produce")), farmers1, "add_produce",
-                                           "produce_id", "farmer_id", changes.PRODUCE_FIELDS,
-                                           "quantity", "expected_price", "harvest_date")
-    produce1 = materialize(spark, produce1, "produce_added")
-    del_p, produce2 = changes.delete_listings(log, produce1)
-    add_r, reqs1 = changes.add_listings(log, changes.with_created(m.table("buyer_requirements")), buyers1,
-                                        "add_requirement", "requirement_id", "buyer_id",
-                                        changes.REQUIREMENT_FIELDS, "required_quantity", "offered_price", None)
-    lookups = marketplace.lookup_by_id(log, m.table("farmers"), m.table("buyers"), m.table("produce"))
-    searches = marketplace.search_buyers(log, m.table("buyers"), m.table("buyer_requirements"))
-    listings = marketplace.list_markets(log, m.table("markets"))
-    history = marketplace.market_price_history(log, m.table("markets"), m.table("market_prices"))
+    people_f, farmers = changes.apply_people(log, changes.with_created(m.table("farmers")), "farmer_id",
+                                             changes.FARMER_FIELDS, register="register_farmer",
+                                             update="update_farmer")
+    farmers = materialize(spark, farmers, "farmers_replayed")
+    people_b, buyers = changes.apply_people(log, changes.with_created(m.table("buyers")), "buyer_id",
+                                            changes.BUYER_FIELDS, register="register_buyer")
+    buyers = materialize(spark, buyers, "buyers_replayed")
+    add_p, listed = changes.add_listings(log, changes.with_created(m.table("produce")), farmers, "add_produce",
+                                         "produce_id", "farmer_id", changes.PRODUCE_FIELDS,
+                                         "quantity", "expected_price", "harvest_date")
+    listed = materialize(spark, listed, "produce_listed")
+    del_p, produce = changes.delete_listings(log, listed)
+    del_p = materialize(spark, del_p, "produce_deletions")
+    add_r, requirements = changes.add_listings(log, changes.with_created(m.table("buyer_requirements")), buyers,
+                                               "add_requirement", "requirement_id", "buyer_id",
+                                               changes.REQUIREMENT_FIELDS, "required_quantity", "offered_price", None)
+    deleted = del_p.filter(F.col("outcome") == marketplace.OK).select("produce_id", F.col("seq").alias("_deleted"))
+    lifetimes = (farmers.select(F.lit("farmer").alias("entity"), F.col("farmer_id").alias("entity_id"),
+                                F.col(changes.CREATED).alias("since"), F.lit(None).cast("bigint").alias("until"))
+                 .unionByName(buyers.select(F.lit("buyer").alias("entity"), F.col("buyer_id").alias("entity_id"),
+                                            F.col(changes.CREATED).alias("since"),
+                                            F.lit(None).cast("bigint").alias("until")))
+                 .unionByName(listed.join(deleted, "produce_id", "left").select(
+                     F.lit("produce").alias("entity"), F.col("produce_id").alias("entity_id"),
+                     F.col(changes.CREATED).alias("since"), F.col("_deleted").alias("until"))))
+    lookups = marketplace.lookup_outcomes(log, lifetimes)
+    searches = marketplace.checked_buyer_searches(log)
+    listings = log.filter(F.col("route") == "list_markets").select("seq", F.lit(marketplace.OK).alias("outcome"))
+    history = marketplace.checked_price_requests(log, m.table("markets"))
 
     def part(df, id_col=None):
         entity = F.col(id_col).cast("bigint") if id_col else F.lit(None).cast("bigint")
         field = F.col("field") if "field" in df.columns else F.lit(None).cast("string")
         return df.select("seq", "outcome", field.alias("field"), entity.alias("entity_id"))
 
-    outcomes = (part(reg_f, "farmer_id").unionByName(part(upd_f, "farmer_id"))
-                .unionByName(part(reg_b, "buyer_id")).unionByName(part(add_p, "produce_id"))
-                .unionByName(part(del_p, "produce_id")).unionByName(part(add_r, "requirement_id"))
-                .unionByName(part(lookups, "entity_id"))
-                .unionByName(part(searches))
-                .unionByName(listings.select("seq", F.lit("OK").alias("outcome"),
-                                             F.lit(None).cast("string").alias("field"),
-                                             F.lit(None).cast("bigint").alias("entity_id")))
-                .unionByName(part(history)))
-    every = log.select("seq", "route", "path_id")
-    result = every.join(outcomes, "seq", "left").select(
+    parts = [part(people_f, "farmer_id"), part(people_b, "buyer_id"), part(add_p, "produce_id"),
+             part(del_p, "produce_id"), part(add_r, "requirement_id"), part(lookups, "entity_id"),
+             part(searches), part(listings), part(history)]
+    outcomes = reduce(DataFrame.unionByName, parts)
+    result = log.select("seq", "route", "path_id").join(outcomes, "seq", "left").select(
         "seq", "route",
         F.coalesce("outcome", F.lit(marketplace.NOT_FOUND)).alias("outcome"),
         F.when(F.col("route").isNull(), F.lit("route")).otherwise(F.col("field")).alias("field"),
         F.coalesce("entity_id", "path_id").alias("entity_id"))
-    for name, snap in (("farmers", farmers2), ("buyers", buyers1), ("produce", produce2),
-                       ("buyer_requirements", reqs1)):
+    for name, snap in (("farmers", farmers), ("buyers", buyers), ("produce", produce),
+                       ("buyer_requirements", requirements)):
         publish(spark, snap.drop(changes.CREATED), data_dir, f"replay/{name}")
     return publish(spark, result, data_dir, "replay/outcomes")

@@ -98,9 +98,6 @@ def test_replay_gives_one_outcome_per_request(spark, small):
     log_rows = spark.read.parquet(os.path.join(small, "api_requests.parquet")).count()
     assert out.count() == log_rows == out.select("seq").distinct().count()
     assert out.filter("outcome IS NULL").count() == 0
-    reg = {r["seq"]: r["outcome"] for r in marketplace.register_farmers(spark, small).collect()}
-    replayed = {r["seq"]: r["outcome"] for r in out.filter("route = 'register_farmer'").collect()}
-    assert reg == replayed
 
 
 def test_search_buyers_matches_brute_force(spark, small):

@@ -19,7 +19,7 @@ from mandiflow.functions.json_fields import valid_api_date, valid_phone_text
 from mandiflow.models import assemble
 from mandiflow.models.train import fit_ridge
 from mandiflow.operators import (api_log, changes, cleaning, encoding, evaluation, features, history,
-                                 outliers, splits)
+                                 marketplace, outliers, splits)
 from mandiflow.operators.common import global_rank
 from mandiflow.plans.models import splits_best
 from mandiflow.sources.raw_prices import RAW_COLUMNS, MissingColumnsError, unify_raw_reports
@@ -225,11 +225,13 @@ def test_log_decoding(spark):
     log = _log(spark, [(1, "GET", "/api/buyers/-3", None, None),
                        (2, "GET", "/api/markets/8/prices", "commodity=A+%28B%29&commodity=x&date_from=", None),
                        (3, "POST", "/api/farmers", None, "{not json"),
-                       (4, "PUT", "/api/farmers/12", None, '{"name": "x"}')]).orderBy("seq").collect()
+                       (4, "PUT", "/api/farmers/12", None, '{"name": "x"}'),
+                       (5, "GET", "/api/farmers/12\n", None, None)]).orderBy("seq").collect()
     assert log[0]["route"] is None
     assert log[1]["route"] == "price_history" and log[1]["path_id"] == 8
     assert log[1]["params"] == {"commodity": "A (B)", "date_from": ""}
     assert log[2]["body_ok"] is False and log[3]["body_ok"] is True
+    assert log[4]["route"] is None and log[4]["path_id"] is None
 
 
 def test_registration_duplicates_and_ids(spark):
@@ -289,6 +291,20 @@ def test_listing_owner_registered_earlier_in_the_log(spark):
     assert sorted(r["produce_id"] for r in produce2.collect()) == [1]
 
 
+def test_price_history_takes_slices_of_each_year(spark):
+    days = [dt.date(2022, 12, 31), dt.date(2023, 1, 1), dt.date(2023, 1, 1), dt.date(2023, 6, 1), dt.date(2024, 2, 1), None]
+    prices = spark.createDataFrame([(i, 1, "Onion", d) for i, d in enumerate(days)],
+                                   "price_id long, market_id long, commodity string, price_date date")
+    markets = spark.createDataFrame([(1,), (2,)], "market_id long")
+    ask = lambda seq, market, query: (seq, "GET", f"/api/markets/{market}/prices", query, None)
+    log = _log(spark, [ask(1, 1, "commodity=Onion"), ask(2, 1, "commodity=+Onion+&date_from=2023-1-1&date_to=2023-12-31"),
+                       ask(3, 1, "commodity=Onion&date_to=2023-1-1"), ask(4, 2, "commodity=Onion"),
+                       ask(5, 3, "commodity=Onion"), ask(6, 1, "date_from=2023-1-1")])
+    got = {r["seq"]: (r["outcome"], r["price_ids"]) for r in marketplace.market_price_history(log, markets, prices).collect()}
+    assert got == {1: ("OK", [4, 3, 2, 1, 0, 5]), 2: ("OK", [3, 2, 1]), 3: ("OK", [2, 1, 0]), 4: ("OK", []),
+                   5: ("NOT_FOUND", None), 6: ("VALIDATION_ERROR", None)}
+
+
 def test_csv_files_with_different_headers_union_by_name(spark, tmp_path):
     from mandiflow.sources.csv_reports import read_price_csv
     # Made-up uploads: one with the encoded header spelling and reordered columns.
