@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mandiflow.operators import encoding, features
+from mandiflow.operators.history import HISTORY_COLUMNS
 
 CALENDAR = features.CALENDAR_COLUMNS
 CYCLICAL = features.CYCLICAL_COLUMNS
@@ -19,6 +20,7 @@ V2_ORDER = (tuple(f"{c}_te" for c in encoding.CATEGORICALS + encoding.CROSS_FEAT
             + ("commodity_code",) + CALENDAR + CYCLICAL)
 FINAL_ORDER = (tuple(f"{c}_freq" for c in encoding.CATEGORICALS) + CALENDAR + CYCLICAL
                + ("commodity_code_freq",))
+HISTORY_ORDER = FINAL_ORDER + HISTORY_COLUMNS
 
 
 def _array(cols) -> Column:
@@ -59,5 +61,11 @@ def features_final(rows: DataFrame, frequency_maps: DataFrame, keep=()) -> DataF
     return _matrix(fr, FINAL_ORDER, keep)
 
 
+def features_with_history(rows: DataFrame, frequency_maps: DataFrame, keep=()) -> DataFrame:
+    """The final features, then the six history features that ``rows`` carry; unknown prices stay null."""
+    matrix = features_final(rows, frequency_maps, keep=(*keep, *HISTORY_COLUMNS))
+    return matrix.withColumn("features", F.concat("features", _array(HISTORY_COLUMNS))).drop(*HISTORY_COLUMNS)
+
+
 def has_null_feature() -> Column:
     return F.exists("features", lambda x: x.isNull())

@@ -7,7 +7,9 @@ rows feed it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Grain name -> key columns.  Markets are keyed by name.
@@ -18,6 +20,9 @@ GRAINS = (
     ("market", ("market",)),
 )
 SERIES_KEYS = ("grain", "state", "market", "commodity_code")
+RECORD_KEYS = ("state", "market", "commodity_code", "year", "month")
+HISTORY_COLUMNS = ("prev_month_market_commodity", "prev_month_state_commodity", "prev_month_commodity",
+                   "prev_month_market", "prev_year_market_commodity", "prev_3_avg_market_commodity")
 
 
 def monthly_averages(featured: DataFrame) -> DataFrame:
@@ -111,10 +116,18 @@ def historical_features(featured: DataFrame, monthly: DataFrame) -> DataFrame:
     out = out.join(grain("commodity", ["commodity_code"], "prev_month_commodity"),
                    ["commodity_code", "month_index"], "left")
     out = out.join(grain("market", ["market"], "prev_month_market"), ["market", "month_index"], "left")
-    return out.select(
-        "state", "market", "commodity_code", "year", "month", "month_index",
-        "prev_month_market_commodity", "prev_month_state_commodity", "prev_month_commodity",
-        "prev_month_market", "prev_year_market_commodity", "prev_3_avg_market_commodity")
+    return out.select(*RECORD_KEYS, "month_index", *HISTORY_COLUMNS)
+
+
+def with_history(rows: DataFrame, features: DataFrame) -> DataFrame:
+    """Add the six history features to each row; ``features`` has one row per key.
+
+    A null key matches null, so rows without a code still get what is known
+    about their market.
+    """
+    own = features.select(*[F.col(k).alias(f"_{k}") for k in RECORD_KEYS], *HISTORY_COLUMNS)
+    same = reduce(Column.__and__, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in RECORD_KEYS])
+    return rows.join(own, same, "left").drop(*[f"_{k}" for k in RECORD_KEYS])
 
 
 def commodity_monthly_trend(prices: DataFrame) -> DataFrame:

@@ -175,6 +175,12 @@ def select_best_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- the serving model --------------------------------------------------------
 
+def fit_serving_model(rows: DataFrame) -> tuple[train.Model, float]:
+    """Boosted trees that stop on a tenth of ``rows``; the model and its fit seconds."""
+    held = seeded_hash("record_id", HOLDOUT_SEED) < F.lit(int(HOLDOUT_FRACTION * TWO_POW_32))
+    return train.fit(rows.withColumn("is_holdout", held), train.BOOSTED_FINAL)
+
+
 def _final_training(spark: SparkSession, data_dir: str):
     st = PriceStages(spark, data_dir)
     rows = st.featured.join(st.capped_sample, "record_id")
@@ -185,9 +191,7 @@ def _final_training(spark: SparkSession, data_dir: str):
 def train_final_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the serving model, save the bundle and return its nine metrics."""
     st, matrix = _final_training(spark, data_dir)
-    trainable = matrix.filter(F.col("split") == "train").withColumn(
-        "is_holdout", seeded_hash("record_id", HOLDOUT_SEED) < F.lit(int(HOLDOUT_FRACTION * TWO_POW_32)))
-    model, seconds = train.fit(trainable, train.BOOSTED_FINAL)
+    model, seconds = fit_serving_model(matrix.filter(F.col("split") == "train"))
     scored = train.predict(model, matrix.filter(F.col("split").isin("validation", "test")),
                            keep=("record_id", "split", "actual"))
     results = materialize(spark, evaluation.final_results(scored), "final_results")

@@ -190,10 +190,7 @@ def trailing_three_month_average(spark: SparkSession, data_dir: str) -> DataFram
 
 def historical_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The six history features per state, market, code and month; written."""
-    featured = PriceStages(spark, data_dir).featured
-    monthly = materialize(spark, history.monthly_averages(featured), "monthly")
-    hist = history.historical_features(featured, monthly)
-    out = publish(spark, hist, data_dir, "historical_features")
+    out = publish(spark, PriceStages(spark, data_dir).history, data_dir, "historical_features")
     return out.orderBy("year", "month", "state", "market", "commodity_code")
 
 

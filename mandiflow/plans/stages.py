@@ -14,7 +14,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mandiflow.operators import cleaning, encoding, features, outliers, profiling, splits
+from mandiflow.operators import cleaning, encoding, features, history, outliers, profiling, splits
 from mandiflow.session import materialize
 from mandiflow.sources.raw_prices import read_raw_reports
 from mandiflow.sources.tables import read_table
@@ -56,6 +56,12 @@ class PriceStages:
     def featured(self) -> DataFrame:
         return materialize(self.spark, features.calendar_features(self.model_ready), "featured")
 
+    @cached_property
+    def history(self) -> DataFrame:
+        """The six history features per state, market, code and month."""
+        monthly = materialize(self.spark, history.monthly_averages(self.featured), "monthly")
+        return materialize(self.spark, history.historical_features(self.featured, monthly), "history")
+
     @cached_property
     def split_rows(self) -> DataFrame:
         return splits.time_split(self.featured)
