@@ -70,10 +70,6 @@ def valid_api_date(text: Column) -> Column:
                       F.lit(False))
 
 
-def field_is_text(variant: Column, name: str) -> Column:
-    return field_type(variant, name) == F.lit("STRING")
-
-
 def valid_id_field(variant: Column, name: str) -> Column:
     """A JSON integer, or text holding a trimmed decimal integer, with value > 0."""
     text = field_text(variant, name)

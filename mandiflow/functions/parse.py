@@ -22,15 +22,11 @@ from mandiflow.functions.text import strip_ws
 DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 # A whole number: optional sign and ASCII digits only.
 WHOLE_PATTERN = r"^[+-]?[0-9]+$"
-# A positive decimal integer id, digits only after trimming.
-ID_PATTERN = r"^[+]?[0-9]+$"
 
 # Date layouts accepted by the main cleaner, tried in this order (day first).
 CLEAN_DATE_FORMATS = ("yyyy-M-d", "d/M/yyyy", "d-M-yyyy")
 # Date layouts of the strict cleaner: ISO, then month first.
 STRICT_DATE_FORMATS = ("yyyy-M-d", "M/d/yyyy")
-# Layout of dates sent to the marketplace API.
-API_DATE_FORMAT = "yyyy-M-d"
 
 
 def _col(c: Column | str) -> Column:

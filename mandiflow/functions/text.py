@@ -38,11 +38,6 @@ def blank_to_null(col: Column | str) -> Column:
     return F.nullif(strip_ws(col), F.lit(""))
 
 
-def is_blank(col: Column | str) -> Column:
-    """True when the value is NULL or only white space."""
-    return F.coalesce(strip_ws(col) == F.lit(""), F.lit(True))
-
-
 def or_unknown(col: Column | str) -> Column:
     """Category value with NULL read as the text ``Unknown``."""
     return F.coalesce(_col(col).cast("string"), F.lit("Unknown"))

@@ -50,17 +50,6 @@ def output_root(spark: SparkSession) -> str:
     return ckpt.rstrip("/") + "/mandiflow"
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make ``SparkContext`` checkpointing use the session's checkpoint folder."""
-    ckpt = checkpoint_dir(spark)
-    if not ckpt:
-        raise RuntimeError(f"{CHECKPOINT_DIR_CONF} is not set")
-    sc = spark.sparkContext
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(ckpt)
-    return ckpt
-
-
 def dataset_tag(data_dir: str) -> str:
     """Stable folder name for results derived from one input folder."""
     norm = os.path.normpath(data_dir)
