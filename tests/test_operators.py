@@ -363,3 +363,15 @@ def test_feature_sets_of_one_record(spark):
     shares = spark.createDataFrame([("state", "S", 0.5), ("commodity_code", "7", 0.25)], "feature string, value string, frequency double")
     final = assemble.features_final(row, shares).first().features
     assert final[:7] == [0.5] + [0.0] * 6 and final[7:13] == calendar[1:] and final[-1] == 0.25 and len(final) == 18
+
+
+def test_lists_of_found_buyers_are_not_shuffled_for_every_search(spark, monkeypatch):
+    monkeypatch.setattr(marketplace, "REQUESTS_PER_LIST", 2)
+    log = spark.createDataFrame([(i, "search_buyers", {"verified": "maybe"} if i == 5 else {"state": "A"} if i == 6 else {}) for i in range(8)],
+                                "seq bigint, route string, params map<string, string>")
+    buyers = spark.createDataFrame([(1, "d", "A", True), (2, "d", "B", None), (2, "d", "B", None), (3, None, "A", False)],
+                                   "buyer_id bigint, district string, state string, verified boolean")
+    found = marketplace.search_buyers(log, buyers, spark.createDataFrame([], "buyer_id bigint, commodity string"))
+    assert {r["seq"]: r["buyer_ids"] for r in found.collect()} == {i: None if i == 5 else [3, 1] if i == 6 else [3, 2, 1] for i in range(8)}
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Join LeftOuter" in line and "seq#" in line]
