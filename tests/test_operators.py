@@ -375,3 +375,14 @@ def test_lists_of_found_buyers_are_not_shuffled_for_every_search(spark, monkeypa
     assert {r["seq"]: r["buyer_ids"] for r in found.collect()} == {i: None if i == 5 else [3, 1] if i == 6 else [3, 2, 1] for i in range(8)}
     plan = found._jdf.queryExecution().optimizedPlan().toString()
     assert not [line for line in plan.splitlines() if "Join LeftOuter" in line and "seq#" in line]
+
+
+def test_records_are_dealt_to_more_tasks_as_they_grow(spark, monkeypatch):
+    rows = [(i, ("S", "D", f"M{i % 30}", "C", "V", "G", "2024-01-05", "10", "20", "15", "7")) for i in range(60)]
+    raw = _raw(spark, rows)
+    cleaners = (cleaning.clean_prices, cleaning.clean_prices_strict)
+    usual = [sorted(clean(raw).collect()) for clean in cleaners]
+    monkeypatch.setattr(cleaning, "RECORDS_PER_TASK", 5)
+    for clean, expected in zip(cleaners, usual):
+        assert clean(raw).rdd.getNumPartitions() == 12  # the session has 8
+        assert sorted(clean(raw).collect()) == expected and len(expected) == 30
