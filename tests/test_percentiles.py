@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import random
+
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from mandiflow.operators.outliers import iqr_fences
 from mandiflow.operators.percentiles import exact_percentiles
 
 FRACTIONS = [0.0, 0.001, 0.25, 0.5, 0.9, 1.0]
@@ -23,3 +27,13 @@ def test_percentiles_equal_sorting(spark, accuracy):
     everything = exact_percentiles(table, "v", [0.5], accuracy=accuracy).collect()
     assert np.allclose(everything[0].percentiles, np.median(np.concatenate(list(groups.values()))))
     assert [r.percentiles for r in exact_percentiles(table.limit(0), "v", FRACTIONS).collect()] == [None]
+
+
+def test_fences_are_spark_percentiles_without_a_buffer_of_all_values(spark):
+    draw = random.Random(4)
+    rows = [(draw.choice(["a", "b", None]), draw.choice([None, 0.1, 7.3, *map(float, range(40))])) for _ in range(700)]
+    table = spark.createDataFrame([*rows, ("one", 5.5), ("none", None)], "commodity string, modal_price double")
+    fences = iqr_fences(table).select("commodity", "q1", "q3")
+    assert "percentile" not in fences._jdf.queryExecution().toString()
+    known = table.groupBy("commodity").agg(F.percentile("modal_price", 0.25).alias("q1"), F.percentile("modal_price", 0.75).alias("q3"))
+    assert fences.count() == 5 and known.exceptAll(fences).isEmpty()
