@@ -7,6 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from mandiflow.functions.text import WHITE_SPACE, strip_padded, strip_ws
 from mandiflow.operators import cleaning
 from mandiflow.plans import evaluation, marketplace, models, prices
 from mandiflow.sources.raw_prices import read_raw_reports
@@ -74,6 +75,12 @@ def test_final_model_bundle_roundtrip_and_prediction(spark, small):
     assert rt.filter("NOT same_prediction").count() == 0
 
 
+def test_text_is_trimmed_at_either_end(spark):
+    texts = [None, "", "a", "a b", *WHITE_SPACE, *(f"{w}a{w}b" for w in WHITE_SPACE), *(f"é{w}{w}" for w in WHITE_SPACE)]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", strip_padded("t").alias("found"), strip_ws("t").alias("known"))
+    assert all(r.found == r.known == (r.t and r.t.strip(WHITE_SPACE)) for r in rows.collect())
+
+
 def test_commodity_performance_law(spark, small):
     perf = evaluation.commodity_performance(spark, small)
     weighted = perf.groupBy("split").agg((F.sum(F.col("mae") * F.col("records")) / F.sum("records")).alias("w"))
