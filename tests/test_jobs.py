@@ -8,8 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from mandiflow.functions.text import WHITE_SPACE, strip_padded, strip_ws
+from mandiflow.models import train
 from mandiflow.operators import cleaning
-from mandiflow.plans import evaluation, marketplace, models, prices
+from mandiflow.plans import evaluation, forecasts, marketplace, models, prices, stages
 from mandiflow.sources.raw_prices import read_raw_reports
 
 
@@ -75,6 +76,21 @@ def test_final_model_bundle_roundtrip_and_prediction(spark, small):
     assert rt.filter("NOT same_prediction").count() == 0
 
 
+@pytest.mark.parametrize("job", [models.score_price_table, forecasts.benchmark_price_forecasts, models.select_best_model])
+def test_prices_are_cleaned_once_for_fitting_and_scoring(spark, small, tmp_path, monkeypatch, job):
+    made, materialize = [], stages.materialize
+    monkeypatch.setattr(stages, "materialize", lambda spark, df, name: made.append(name) or materialize(spark, df, name))
+    monkeypatch.setattr(train, "BOOSTED_FINAL", train.Boosting(rounds=2, rate=0.5, patience=2))
+    monkeypatch.setattr(models, "CANDIDATES", {g: (("Ridge Regression", train.RIDGE_V1),) for g in ("v1", "v2")})
+    output = spark.conf.get("mandiflow.output.dir")
+    spark.conf.set("mandiflow.output.dir", str(tmp_path))  # without a saved model
+    try:
+        assert job(spark, small).count()
+    finally:
+        spark.conf.set("mandiflow.output.dir", output)
+    assert made.count("clean_prices") == 1 and len(set(made)) == len(made)
+
+
 def test_text_is_trimmed_at_either_end(spark):
     texts = [None, "", "a", "a b", *WHITE_SPACE, *(f"{w}a{w}b" for w in WHITE_SPACE), *(f"é{w}{w}" for w in WHITE_SPACE)]
     rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", strip_padded("t").alias("found"), strip_ws("t").alias("known"))
