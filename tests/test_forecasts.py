@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -25,6 +26,20 @@ def test_forecasts_match_reference_sql(spark, data_root, folder):
     assert_same_rows(found.drop("model_mae"), duck_views(data).sql(FORECAST_ERRORS_SQL))
 
 
+def test_past_prices_are_prepared_while_the_model_is_trained(spark, data_root, monkeypatch):
+    bundle = forecasts.final_bundle
+
+    def slow_training(spark, data_dir, st):
+        end = time.time() + 120
+        while "history" not in vars(st):
+            assert time.time() < end
+            time.sleep(0.1)
+        return bundle(spark, data_dir, st)
+
+    monkeypatch.setattr(forecasts, "final_bundle", slow_training)
+    assert forecasts.benchmark_price_forecasts(spark, os.path.join(data_root, "sf0.001")).count() == 8
+
+
 def test_model_with_history_beats_the_median_and_is_saved(spark, data_root):
     data = os.path.join(data_root, "sf0.01")
     rows = {(r["model"], r["split"]): r for r in forecasts.train_price_model_with_history(spark, data).collect()}
